@@ -136,9 +136,9 @@ def http_fields_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_element_at(cap, F.lit("client.ip")).alias("client_ip"),
         F.try_element_at(request, F.lit(1)).alias("method"),
         F.try_element_at(request, F.lit(2)).alias("path"),
-        F.try_cast(F.try_element_at(cap, F.lit("status")), "int").alias("status"),
-        F.try_cast(F.try_element_at(cap, F.lit("bytes")), "bigint").alias("bytes"),
-        F.try_cast(F.try_element_at(cap, F.lit("elapsed_ms")), "bigint").alias("elapsed_ms"),
+        F.try_element_at(cap, F.lit("status")).try_cast("int").alias("status"),
+        F.try_element_at(cap, F.lit("bytes")).try_cast("bigint").alias("bytes"),
+        F.try_element_at(cap, F.lit("elapsed_ms")).try_cast("bigint").alias("elapsed_ms"),
     )
 
 
