@@ -233,7 +233,9 @@ def frames_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Activity-visualisation export of stored documents
 
-DATE_ORDER = [F.col("DATE").asc_nulls_first(), F.col("doc_id").asc()]
+def date_order() -> list[F.Column]:
+    """Document order: DATE ascending with NULL first (code point order), then doc_id."""
+    return [F.col("DATE").asc_nulls_first(), F.col("doc_id").asc()]
 
 
 def e(name: str) -> F.Column:
@@ -277,8 +279,54 @@ def gource_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         e("HOST").alias("color_key"),
     )
     joined = lines.join(colors, "color_key", "left")
-    numbered = with_ordinal(joined, DATE_ORDER)
+    numbered = with_ordinal(joined, date_order())
     return numbered.select(
         (F.col("ordinal") + 1).cast("bigint").alias("line_no"),
         F.concat(F.col("_line"), F.col("color")).alias("line"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views), used to
+# test the jobs above against an independent formulation.
+
+# DuckDB: the failover remap of every topic.
+FAILOVER_REMAP_SQL = r"""
+WITH status AS (SELECT DISTINCT topic, partition, available FROM partition_status),
+remap AS (
+  SELECT topic, partition AS target, count(*) OVER (PARTITION BY topic) AS n,
+         coalesce(
+           min(CASE WHEN available THEN partition END) OVER (PARTITION BY topic ORDER BY partition
+               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+           min(CASE WHEN available THEN partition END) OVER (PARTITION BY topic),
+           (partition + count(*) OVER (PARTITION BY topic) - 1) % count(*) OVER (PARTITION BY topic)
+         ) AS chosen
+  FROM status
+)
+"""
+
+# DuckDB: partition failover.
+PARTITION_FAILOVER_SQL = FAILOVER_REMAP_SQL + r"""SELECT topic, target, chosen AS partition FROM remap"""
+
+# DuckDB: bulk batches.
+BULK_BATCHES_SQL = r"""
+WITH o AS (SELECT seq, row_number() OVER (ORDER BY received_ts, seq) - 1 AS ordinal FROM log_messages)
+SELECT (ordinal // 100)::BIGINT AS batch_no, (ordinal % 100)::INTEGER AS position, seq FROM o"""
+
+# DuckDB: running counter.
+RUNNING_COUNTER_SQL = r"""
+SELECT host, row_number() OVER (PARTITION BY host ORDER BY received_ts, seq) AS counter, seq FROM log_messages"""
+
+# DuckDB: feed last n.
+FEED_LAST_N_SQL = r"""
+WITH o AS (SELECT host, seq, message, row_number() OVER (PARTITION BY host ORDER BY received_ts, seq) - 1 AS entry_id,
+                  count(*) OVER (PARTITION BY host) AS n FROM log_messages)
+SELECT host, entry_id, seq, message FROM o WHERE entry_id >= n - 100"""
+
+# DuckDB: frames out.
+FRAMES_OUT_SQL = r"""
+WITH o AS (SELECT seq, coalesce(message, '') AS frame, row_number() OVER (ORDER BY received_ts, seq) - 1 AS ordinal FROM log_messages),
+subs(name, prefix) AS (VALUES ('all', ''), ('auth', 'Accepted '), ('net', '10.'))
+SELECT 'push' AS mode, 'c' || (ordinal % 3)::VARCHAR AS consumer, seq, frame FROM o
+UNION ALL
+SELECT 'publish', s.name, o.seq, o.frame FROM o JOIN subs s ON starts_with(o.frame, s.prefix)"""

@@ -245,3 +245,79 @@ def gource_file_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("/messages"),
     )
     return df.select("seq", line.alias("line"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views), used to
+# test the jobs above against an independent formulation.
+
+# DuckDB: current values of the fields the message jobs read.
+CURRENT_FIELD_VALUES_SQL = r"""
+WITH pairs AS (
+  SELECT m.*, (SELECT list_last(list_filter(m.fields, lambda x: x.name = 'some-int')).value) AS some_int_raw,
+         (SELECT list_last(list_filter(m.fields, lambda x: x.name = 'session.user')).value) AS session_user,
+         (SELECT list_last(list_filter(m.fields, lambda x: x.name = 'bytes')).value) AS bytes_raw,
+         (SELECT list_last(list_filter(m.fields, lambda x: x.name = 'elapsed_ms')).value) AS elapsed_raw
+  FROM log_messages m
+)
+"""
+
+# DuckDB: receive epoch.
+RECEIVE_EPOCH_SQL = r"""
+SELECT seq, (epoch_us(received_ts) // 1000000)::BIGINT AS received_epoch,
+       strftime(coalesce(ts, received_ts) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S+00:00') AS isodate
+FROM log_messages"""
+
+# DuckDB: gource file destination.
+GOURCE_FILE_DESTINATION_SQL = r"""
+SELECT seq, (epoch_us(coalesce(ts, received_ts)) // 1000000)::VARCHAR || '|' || host || '@' || source || '|M|' || host
+       || '/' || coalesce(program, '') || '/messages' AS line
+FROM log_messages"""
+
+# DuckDB: fan out.
+FAN_OUT_SQL = r"""
+SELECT d.destination, m.seq, m.host, m.message FROM log_messages m,
+  (VALUES ('archive'), ('alerts'), ('feed')) d(destination)"""
+
+# DuckDB: typed fields.
+TYPED_FIELDS_SQL = CURRENT_FIELD_VALUES_SQL + r""",
+typed AS (
+  SELECT seq, some_int_raw,
+         CASE WHEN regexp_full_match(some_int_raw, '\s*[+-]?[0-9]+') THEN try_cast(trim(some_int_raw) AS INTEGER) END AS v
+  FROM pairs
+)
+SELECT p.policy, seq, v AS some_int,
+       CASE WHEN p.policy = 'fallback-to-string' AND some_int_raw IS NOT NULL AND v IS NULL THEN some_int_raw END AS some_int_text
+FROM typed, (VALUES ('drop-message'), ('drop-property'), ('fallback-to-string')) p(policy)
+WHERE NOT (p.policy = 'drop-message' AND some_int_raw IS NOT NULL AND v IS NULL)"""
+
+# DuckDB: render template.
+RENDER_TEMPLATE_SQL = CURRENT_FIELD_VALUES_SQL + r"""
+SELECT seq, coalesce(host, '') || '/' || coalesce(program, '') || ': ' || coalesce(session_user, '') || ' ['
+       || coalesce(some_int_raw, '') || '] ' || coalesce(message, '') AS text
+FROM pairs"""
+
+# DuckDB: conditional set.
+CONDITIONAL_SET_SQL = CURRENT_FIELD_VALUES_SQL + r""",
+s1 AS (SELECT seq, host, source, coalesce(session_user, '') AS u FROM pairs),
+s2 AS (SELECT seq, host, source, CASE WHEN u = '' THEN host ELSE u END AS u FROM s1)
+SELECT seq, u AS out_user, CASE WHEN u = host THEN source END AS out_origin FROM s2"""
+
+# DuckDB: float divide.
+FLOAT_DIVIDE_SQL = CURRENT_FIELD_VALUES_SQL + r""",
+parsed_args AS (
+  SELECT seq,
+    CASE WHEN regexp_full_match(coalesce(bytes_raw, ''), '[+-]?[0-9]+(k|M|G|Ki|Mi|Gi)?')
+         THEN try_cast(regexp_extract(bytes_raw, '^([+-]?[0-9]+)', 1) AS HUGEINT) *
+              CASE regexp_extract(bytes_raw, '(k|M|G|Ki|Mi|Gi)$', 1) WHEN 'k' THEN 1000 WHEN 'M' THEN 1000000
+                   WHEN 'G' THEN 1000000000 WHEN 'Ki' THEN 1024 WHEN 'Mi' THEN 1048576 WHEN 'Gi' THEN 1073741824 ELSE 1 END END AS a,
+    CASE WHEN regexp_full_match(coalesce(elapsed_raw, ''), '[+-]?[0-9]+(k|M|G|Ki|Mi|Gi)?')
+         THEN try_cast(regexp_extract(elapsed_raw, '^([+-]?[0-9]+)', 1) AS HUGEINT) *
+              CASE regexp_extract(elapsed_raw, '(k|M|G|Ki|Mi|Gi)$', 1) WHEN 'k' THEN 1000 WHEN 'M' THEN 1000000
+                   WHEN 'G' THEN 1000000000 WHEN 'Ki' THEN 1024 WHEN 'Mi' THEN 1048576 WHEN 'Gi' THEN 1073741824 ELSE 1 END END AS b
+  FROM pairs
+)
+SELECT seq, CASE WHEN a IS NULL OR b IS NULL OR b = 0 OR a > 9223372036854775807 OR a < -9223372036854775808
+                      OR b > 9223372036854775807 OR b < -9223372036854775808 THEN 'NaN'
+                 ELSE printf('%.6f', a::DOUBLE / b::DOUBLE) END AS result
+FROM parsed_args"""

@@ -189,3 +189,76 @@ def grok_pattern_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grok_pattern_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reachable names, chain depth and status (ok, undefined, cycle) per pattern name."""
     return grok.pattern_expansion(read_table(spark, tables_dir, "pattern_lines"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views), used to
+# test the jobs above against an independent formulation.
+
+# DuckDB: expand the edge rules with a recursive CTE and match every message.
+EDGE_RULE_MATCH_SQL = r"""
+WITH RECURSIVE
+pattern_text AS (
+  SELECT file_name, line_no, regexp_replace(line, '\s+$', '') AS t FROM pattern_lines
+),
+pattern_defs AS (
+  SELECT regexp_extract(t, '^(\S+)', 1) AS name, regexp_extract(t, '^\S+\s+(.*)$', 1) AS rx, file_name, line_no
+  FROM pattern_text WHERE t <> '' AND NOT starts_with(t, '#')
+),
+dict AS (
+  SELECT name, regexp_replace(rx, '%\{(\w+)(:[^}]*)?\}', '(?:%<\1>)', 'g') AS body
+  FROM pattern_defs WHERE rx <> '' AND name <> ''
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY file_name DESC, line_no DESC) = 1
+),
+expanded(rule_order, rx, depth) AS (
+  SELECT rule_order, regexp_replace(pattern, '%\{(\w+)(:[^}]*)?\}', '(%<\1>)', 'g'), 0
+  FROM grok_rules WHERE rule_set = 'edge'
+  UNION ALL
+  SELECT e.rule_order, replace(e.rx, '%<' || d.name || '>', d.body), e.depth + 1
+  FROM expanded e JOIN dict d ON d.name = regexp_extract(e.rx, '%<(\w+)>', 1)
+  WHERE e.depth < 100
+),
+edge_rules AS (SELECT rule_order, rx FROM expanded WHERE NOT contains(rx, '%<')),
+parsed AS (
+  SELECT m.*, (SELECT min(r.rule_order) FROM edge_rules r
+               WHERE regexp_matches(coalesce(m.message, ''), r.rx)) AS rule_order
+  FROM log_messages m
+)
+"""
+
+# DuckDB: rule hits per host.
+RULE_HITS_PER_HOST_SQL = EDGE_RULE_MATCH_SQL + r"""SELECT host, rule_order, count(*) AS n FROM parsed GROUP BY host, rule_order"""
+
+# DuckDB: unmatched lines by program.
+UNMATCHED_LINES_BY_PROGRAM_SQL = EDGE_RULE_MATCH_SQL + r"""
+SELECT program, count(*) AS n,
+       count(*) FILTER (WHERE message IS NULL OR message = '') AS n_empty,
+       min(message) FILTER (WHERE message <> '') AS example
+FROM parsed WHERE rule_order IS NULL GROUP BY program"""
+
+# DuckDB: http fields typed.
+HTTP_FIELDS_TYPED_SQL = EDGE_RULE_MATCH_SQL + r""",
+caps AS (
+  SELECT p.seq, p.host, regexp_extract(coalesce(p.message,''), r.rx, 1) AS client_ip,
+         regexp_extract(coalesce(p.message,''), r.rx, 2) AS request,
+         regexp_extract(coalesce(p.message,''), r.rx, 3) AS status,
+         regexp_extract(coalesce(p.message,''), r.rx, 4) AS bytes,
+         regexp_extract(coalesce(p.message,''), r.rx, 5) AS elapsed_ms
+  FROM parsed p JOIN edge_rules r ON r.rule_order = p.rule_order WHERE p.rule_order = 30
+)
+SELECT seq, host, client_ip, split_part(request, ' ', 1) AS method,
+       nullif(split_part(request, ' ', 2), '') AS path,
+       try_cast(status AS INTEGER) AS status, try_cast(bytes AS BIGINT) AS bytes,
+       try_cast(elapsed_ms AS BIGINT) AS elapsed_ms
+FROM caps"""
+
+# DuckDB: auth failures by client.
+AUTH_FAILURES_BY_CLIENT_SQL = EDGE_RULE_MATCH_SQL + r""",
+caps AS (
+  SELECT p.seq, p.received_ts, regexp_extract(coalesce(p.message,''), r.rx, 2) AS client_ip,
+         regexp_extract(coalesce(p.message,''), r.rx, 1) AS usr
+  FROM parsed p JOIN edge_rules r ON r.rule_order = p.rule_order WHERE p.rule_order = 20
+)
+SELECT client_ip, count(DISTINCT seq) AS n_failures, count(DISTINCT usr) AS n_users,
+       min(received_ts) AS first_seen, max(received_ts) AS last_seen
+FROM caps GROUP BY client_ip"""

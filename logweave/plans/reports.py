@@ -120,3 +120,35 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_redelivered").cast("bigint"),
         (F.col("n_rows") - F.col("n_seq")).cast("bigint").alias("extra_rows"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views), used to
+# test the jobs above against an independent formulation.
+
+# DuckDB: redelivery report.
+REDELIVERY_REPORT_SQL = r"""
+WITH per_seq AS (SELECT source, seq, count(*) AS c FROM log_messages GROUP BY source, seq)
+SELECT source, sum(c)::BIGINT AS n_rows, count(*) AS n_seq, count(*) FILTER (WHERE c > 1) AS n_redelivered,
+       (sum(c) - count(*))::BIGINT AS extra_rows
+FROM per_seq GROUP BY source"""
+
+# DuckDB: receive lag by source.
+RECEIVE_LAG_BY_SOURCE_SQL = r"""
+WITH once AS (SELECT DISTINCT source, seq, ts, received_ts FROM log_messages),
+lagged AS (SELECT *, (epoch_us(received_ts) - epoch_us(ts)) / 1000000.0 AS lag FROM once)
+SELECT source, count(*) AS n, count(*) FILTER (WHERE ts IS NULL) AS n_no_ts,
+       count(*) FILTER (WHERE lag > 600) AS n_late, count(*) FILTER (WHERE lag < 0) AS n_ahead,
+       max(lag)::DOUBLE AS max_lag_s
+FROM lagged GROUP BY source"""
+
+# DuckDB: approx distinct hosts by source day.
+APPROX_DISTINCT_HOSTS_BY_SOURCE_DAY_SQL = r"""
+SELECT source, (received_ts AT TIME ZONE 'UTC')::DATE AS day, count(DISTINCT host) AS hosts_est, count(*) AS n_rows
+FROM log_messages GROUP BY ALL"""
+
+# DuckDB: approx top message shapes.
+APPROX_TOP_MESSAGE_SHAPES_SQL = r"""
+WITH shapes AS (SELECT regexp_replace(coalesce(message, ''), '[0-9]+', '#', 'g') AS shape FROM log_messages),
+counted AS (SELECT shape, count(*) AS n_est FROM shapes GROUP BY shape)
+SELECT shape, n_est FROM counted WHERE n_est >= 0.005 * (SELECT count(*) FROM log_messages)"""

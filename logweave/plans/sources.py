@@ -215,3 +215,47 @@ def state_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_get(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every read answered with the latest earlier write to its key, or ''."""
     return state.answer_reads(read_table(spark, tables_dir, "state_ops"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views), used to
+# test the jobs above against an independent formulation.
+
+# DuckDB: frames ingest.
+FRAMES_INGEST_SQL = r"""
+WITH framed AS (
+  SELECT frame_id, received_ts, peer,
+         list_filter(list_transform(string_split(payload, chr(10)),
+                                    lambda x: CASE WHEN ends_with(x, chr(13)) THEN x[:-2] ELSE x END),
+                     lambda x: x <> '') AS lines
+  FROM raw_frames WHERE payload IS NOT NULL
+)
+SELECT frame_id, unnest(range(1, len(lines) + 1))::INTEGER AS line_no, received_ts, peer, unnest(lines) AS message
+FROM framed"""
+
+# DuckDB: document ingest.
+DOCUMENT_INGEST_SQL = r"""
+SELECT doc_id, CASE WHEN regexp_full_match(coalesce("DATE", ''), '[0-9]{1,12}') THEN to_timestamp("DATE"::BIGINT) END AS ts,
+       coalesce("HOST", '') AS host, coalesce("SOURCE", '') AS source, coalesce("PROGRAM", '') AS program,
+       coalesce("MESSAGE", '') AS message
+FROM stored_documents"""
+
+# DuckDB: state set.
+STATE_SET_SQL = r"""
+SELECT k, arg_max(v, (ts, seq)) AS v, max(ts) AS ts, arg_max(seq, (ts, seq)) AS seq
+FROM (SELECT DISTINCT * FROM state_ops WHERE v IS NOT NULL) GROUP BY k"""
+
+# DuckDB: state get.
+STATE_GET_SQL = r"""
+WITH o AS (
+  SELECT seq, k, v, last(v IGNORE NULLS) OVER (PARTITION BY k ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM state_ops
+)
+SELECT seq, k, coalesce(prev, '') AS value FROM o WHERE v IS NULL"""
+
+# DuckDB: heartbeat file export.
+HEARTBEAT_FILE_EXPORT_SQL = r"""
+WITH spans AS (SELECT host, min(received_ts) AS f, max(received_ts) AS l FROM log_messages GROUP BY host),
+ticks AS (SELECT host, f + to_microseconds(k * 10000000) AS tick_ts, l FROM spans,
+          LATERAL (SELECT unnest(range(1, ((epoch_us(l) - epoch_us(f)) // 10000000) + 1)) AS k))
+SELECT host, tick_ts, 'heartbeat' AS message, 'trigger' AS program, ['heartbeat'] AS tags FROM ticks"""
