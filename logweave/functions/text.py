@@ -44,9 +44,11 @@ def json_object(pairs: Column) -> Column:
     text = F.to_json(ordered)
     # The JSON writer uses the short escapes \b and \f; spell them as \u00XX.
     # An escape starts after an even run of backslashes, so escaped backslashes stay.
-    text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\b", r"$1\\u0008")
-    text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\f", r"$1\\u000C")
-    return text
+    fixed = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\b", r"$1\\u0008")
+    fixed = F.regexp_replace(fixed, r"(?<!\\)((?:\\\\)*)\\f", r"$1\\u000C")
+    # Most documents hold neither escape; skip the regular expressions for them.
+    needs_fix = F.contains(text, F.lit("\\b")) | F.contains(text, F.lit("\\f"))
+    return F.when(needs_fix, fixed).otherwise(text)
 
 
 # XML entity escapes for entry text: the five characters with special meaning.
