@@ -330,3 +330,60 @@ subs(name, prefix) AS (VALUES ('all', ''), ('auth', 'Accepted '), ('net', '10.')
 SELECT 'push' AS mode, 'c' || (ordinal % 3)::VARCHAR AS consumer, seq, frame FROM o
 UNION ALL
 SELECT 'publish', s.name, o.seq, o.frame FROM o JOIN subs s ON starts_with(o.frame, s.prefix)"""
+
+# DuckDB: the colour palette of the stored documents.
+PALETTE_SQL = r"""
+WITH firsts AS (
+  SELECT coalesce("HOST", '') AS color_key, min(("DATE" IS NOT NULL, "DATE", doc_id)) AS first_doc
+  FROM stored_documents GROUP BY 1
+),
+ranked AS (SELECT color_key, row_number() OVER (ORDER BY first_doc) AS rank FROM firsts),
+hues AS (SELECT *, (rank * 0.618033988749895::DOUBLE) - floor(rank * 0.618033988749895::DOUBLE) AS h FROM ranked),
+hsv AS (
+  SELECT *, floor(h * 6.0)::INTEGER % 6 AS i, h * 6.0 - floor(h * 6.0) AS f,
+         0.95::DOUBLE * (1.0 - 0.95::DOUBLE) AS p FROM hues
+),
+rgb AS (
+  SELECT *, 0.95::DOUBLE * (1.0 - 0.95::DOUBLE * f) AS q, 0.95::DOUBLE * (1.0 - 0.95::DOUBLE * (1.0 - f)) AS t FROM hsv
+),
+palette AS (
+  SELECT color_key, rank,
+    printf('%02X%02X%02X',
+      floor(255.0 * CASE i WHEN 0 THEN 0.95 WHEN 1 THEN q WHEN 2 THEN p WHEN 3 THEN p WHEN 4 THEN t ELSE 0.95 END)::INTEGER,
+      floor(255.0 * CASE i WHEN 0 THEN t WHEN 1 THEN 0.95 WHEN 2 THEN 0.95 WHEN 3 THEN q ELSE p END)::INTEGER,
+      floor(255.0 * CASE i WHEN 0 THEN p WHEN 1 THEN p WHEN 2 THEN t WHEN 3 THEN 0.95 WHEN 4 THEN 0.95 ELSE q END)::INTEGER
+    ) AS color
+  FROM rgb
+)
+"""
+
+# DuckDB: color by key.
+COLOR_BY_KEY_SQL = PALETTE_SQL + r"""SELECT color_key, rank, color FROM palette"""
+
+# DuckDB: gource export.
+GOURCE_EXPORT_SQL = PALETTE_SQL + r"""
+SELECT row_number() OVER (ORDER BY d."DATE" ASC NULLS FIRST, d.doc_id) AS line_no,
+       coalesce(d."DATE", '') || '|' || coalesce(d."HOST", '') || '@' || coalesce(d."SOURCE", '') || '|M|'
+       || coalesce(d."HOST", '') || '/' || coalesce(d."PROGRAM", '') || '/msgs|' || p.color AS line
+FROM stored_documents d JOIN palette p ON p.color_key = coalesce(d."HOST", '')"""
+
+# DuckDB: atom feed export.
+ATOM_FEED_EXPORT_SQL = r"""
+WITH o AS (
+  SELECT host, program, message, row_number() OVER (PARTITION BY host ORDER BY received_ts, seq) - 1 AS p,
+         count(*) OVER (PARTITION BY host) AS n
+  FROM log_messages
+),
+esc AS (
+  SELECT host, n, p,
+    '<entry>' || chr(10) || ' <title>' ||
+      replace(replace(replace(replace(replace(host || ': ' || coalesce(program, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;')
+    || '</title>' || chr(10) || ' <description>' ||
+      replace(replace(replace(replace(replace(coalesce(message, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;')
+    || '</description>' || chr(10) || ' <id>' || p::VARCHAR || '</id>' || chr(10) || '</entry>' || chr(10) AS entry
+  FROM o WHERE p >= n - 100
+)
+SELECT host, max(n)::BIGINT AS n_messages,
+  '<?xml version="1.0"?>' || chr(10) || '<feed xmlns="http://www.w3.org/2005/Atom">' || chr(10) || '<title>Log feed</title>'
+  || '<link>http://feeds.example:8192/</link>' || string_agg(entry, '' ORDER BY p) || '</feed>' || chr(10) AS document
+FROM esc GROUP BY host"""

@@ -321,3 +321,11 @@ SELECT seq, CASE WHEN a IS NULL OR b IS NULL OR b = 0 OR a > 9223372036854775807
                       OR b > 9223372036854775807 OR b < -9223372036854775808 THEN 'NaN'
                  ELSE printf('%.6f', a::DOUBLE / b::DOUBLE) END AS result
 FROM parsed_args"""
+
+# DuckDB: source overrides.
+SOURCE_OVERRIDES_SQL = r"""
+SELECT seq,
+  CASE WHEN source = 's_frames' THEN 'frames-gw' ELSE host END AS host,
+  CASE WHEN source = 's_frames' THEN 'relay' ELSE program END AS program,
+  list_sort(list_distinct(CASE WHEN source = 's_frames' THEN list_append(coalesce(tags, []), 'relayed') ELSE coalesce(tags, []) END)) AS tags
+FROM log_messages"""

@@ -262,3 +262,13 @@ caps AS (
 SELECT client_ip, count(DISTINCT seq) AS n_failures, count(DISTINCT usr) AS n_users,
        min(received_ts) AS first_seen, max(received_ts) AS last_seen
 FROM caps GROUP BY client_ip"""
+
+# DuckDB: tag routed outputs.
+TAG_ROUTED_OUTPUTS_SQL = EDGE_RULE_MATCH_SQL + r""",
+rule_tags AS (SELECT rule_order, list_distinct(tags) AS tags FROM grok_rules WHERE rule_set = 'edge'),
+routed AS (
+  SELECT p.seq, p.message,
+         CASE WHEN len(coalesce(t.tags, [])) > 0 THEN t.tags ELSE ['unmatched'] END AS routes
+  FROM parsed p LEFT JOIN rule_tags t ON t.rule_order = p.rule_order
+)
+SELECT unnest(routes) AS route, seq, message FROM routed"""

@@ -164,3 +164,25 @@ def delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("outcome"),
     )
     return typed.unionByName(queue).groupBy("destination", "outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views), used to
+# test the jobs above against an independent formulation.
+
+# DuckDB: script counter destinations.
+SCRIPT_COUNTER_DESTINATIONS_SQL = r"""
+WITH o AS (SELECT seq, coalesce(message, '') AS text, row_number() OVER (ORDER BY received_ts, seq) AS counter FROM log_messages)
+SELECT d.destination, seq, counter, text || ' ' || counter::VARCHAR AS line
+FROM o, (VALUES ('formatted'), ('raw')) d(destination)"""
+
+# DuckDB: typed pairs callback.
+TYPED_PAIRS_CALLBACK_SQL = msg.CURRENT_FIELD_VALUES_SQL + r""",
+typed AS (
+  SELECT seq, some_int_raw,
+         CASE WHEN regexp_full_match(some_int_raw, '\s*[+-]?[0-9]+') THEN try_cast(trim(some_int_raw) AS INTEGER) END AS v
+  FROM pairs
+)
+SELECT seq, v AS some_int, CASE WHEN some_int_raw IS NOT NULL AND v IS NULL THEN some_int_raw END AS some_int_text,
+       'success' AS outcome
+FROM typed"""

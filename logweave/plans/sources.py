@@ -259,3 +259,84 @@ WITH spans AS (SELECT host, min(received_ts) AS f, max(received_ts) AS l FROM lo
 ticks AS (SELECT host, f + to_microseconds(k * 10000000) AS tick_ts, l FROM spans,
           LATERAL (SELECT unnest(range(1, ((epoch_us(l) - epoch_us(f)) // 10000000) + 1)) AS k))
 SELECT host, tick_ts, 'heartbeat' AS message, 'trigger' AS program, ['heartbeat'] AS tags FROM ticks"""
+
+# DuckDB: typed process lines of every capture.
+PROCESS_LINES_SQL = r"""
+WITH caps AS (
+  SELECT snapshot_id, host, ts,
+         CASE WHEN ends_with(listing, chr(10)) THEN string_split(listing, chr(10))[:-2]
+              ELSE string_split(listing, chr(10)) END AS lines
+  FROM process_listings WHERE listing IS NOT NULL
+),
+numbered AS (
+  SELECT snapshot_id, host, ts, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS line_no FROM caps
+),
+runs AS (
+  SELECT snapshot_id, host, ts, line_no::INTEGER AS line_no,
+         regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*) *([^ ]*) *(.*)', 1) AS pid_text,
+         regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*) *([^ ]*) *(.*)', 2) AS cpu_text,
+         regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*) *([^ ]*) *(.*)', 3) AS rss_text,
+         regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*) *([^ ]*) *(.*)', 4) AS vsize_text,
+         regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*) *([^ ]*) *(.*)', 5) AS cmd
+  FROM numbered WHERE line_no >= 2
+),
+procs AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(pid_text, '[+-]?[0-9]+') THEN try_cast(pid_text AS BIGINT) END AS pid,
+         CASE WHEN regexp_full_match(cpu_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN try_cast(cpu_text AS DOUBLE) END AS cpu,
+         CASE WHEN regexp_full_match(rss_text, '[+-]?[0-9]+') THEN try_cast(rss_text AS BIGINT) END AS rss,
+         CASE WHEN regexp_full_match(vsize_text, '[+-]?[0-9]+') THEN try_cast(vsize_text AS BIGINT) END AS vsize,
+         CASE WHEN regexp_full_match(cpu_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN try_cast(cpu_text AS DECIMAL(38,10)) END AS cpu_dec
+  FROM runs
+)
+"""
+
+# DuckDB: parse process listing.
+PARSE_PROCESS_LISTING_SQL = PROCESS_LINES_SQL + r"""SELECT snapshot_id, host, ts, line_no, pid, cpu, rss, vsize, cmd FROM procs"""
+
+# DuckDB: process top cpu.
+PROCESS_TOP_CPU_SQL = PROCESS_LINES_SQL + r""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY cpu DESC, pid ASC, line_no ASC) AS rank
+           FROM procs WHERE cpu IS NOT NULL)
+SELECT snapshot_id, host, rank::INTEGER AS rank, pid, cpu, cmd FROM ranked WHERE rank <= 3"""
+
+# DuckDB: monitor process snapshots.
+MONITOR_PROCESS_SNAPSHOTS_SQL = PROCESS_LINES_SQL + r"""
+SELECT snapshot_id, host, ts, line_no::VARCHAR || '.' || c.name AS field,
+       CASE c.name WHEN 'pid' THEN pid_text WHEN 'cpu' THEN cpu_text WHEN 'rss' THEN rss_text
+                   WHEN 'vsize' THEN vsize_text ELSE cmd END AS value
+FROM procs, (VALUES ('pid'), ('cpu'), ('rss'), ('vsize'), ('cmd')) c(name)"""
+
+# DuckDB: process memory by command.
+PROCESS_MEMORY_BY_COMMAND_SQL = PROCESS_LINES_SQL + r"""
+SELECT host, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, regexp_extract(cmd, '^([^ ]*)', 1) AS command,
+       count(*) AS n_samples, max(rss) AS max_rss, coalesce(sum(cpu_dec), 0)::DOUBLE AS cpu_sum
+FROM procs GROUP BY ALL"""
+
+# DuckDB: monitor snapshots.
+MONITOR_SNAPSHOTS_SQL = r"""
+WITH caps AS (
+  SELECT *, to_timestamp((epoch_us(ts) // 10000000) * 10) AS window_start FROM process_listings WHERE listing IS NOT NULL
+),
+latest AS (
+  SELECT * FROM caps QUALIFY row_number() OVER (PARTITION BY host, window_start ORDER BY ts DESC, snapshot_id DESC) = 1
+),
+split AS (
+  SELECT host, window_start, snapshot_id,
+         CASE WHEN ends_with(listing, chr(10)) THEN string_split(listing, chr(10))[:-2]
+              ELSE string_split(listing, chr(10)) END AS lines
+  FROM latest
+),
+procs AS (
+  SELECT host, window_start, snapshot_id, len(lines) - 1 AS n_proc, unnest(CASE WHEN len(lines) > 1 THEN lines[2:] ELSE [NULL] END) AS line
+  FROM split
+),
+cols AS (
+  SELECT *, regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*)', 2) AS cpu_text,
+            regexp_extract(line, '(?s)^ *([^ ]*) *([^ ]*) *([^ ]*)', 3) AS rss_text
+  FROM procs
+)
+SELECT host, window_start, snapshot_id, max(n_proc)::INTEGER AS n_proc,
+       coalesce(sum(CASE WHEN regexp_full_match(cpu_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN try_cast(cpu_text AS DECIMAL(38,10)) END), 0)::DOUBLE AS cpu_total,
+       coalesce(sum(CASE WHEN regexp_full_match(rss_text, '[+-]?[0-9]+') THEN try_cast(rss_text AS BIGINT) END), 0)::BIGINT AS rss_total
+FROM cols GROUP BY host, window_start, snapshot_id"""
