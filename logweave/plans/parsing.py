@@ -272,3 +272,55 @@ routed AS (
   FROM parsed p LEFT JOIN rule_tags t ON t.rule_order = p.rule_order
 )
 SELECT unnest(routes) AS route, seq, message FROM routed"""
+
+# DuckDB: the effective pattern dictionary.
+PATTERN_DICTIONARY_SQL = r"""
+WITH RECURSIVE
+pattern_text AS (
+  SELECT file_name, line_no, regexp_replace(line, '\s+$', '') AS t FROM pattern_lines
+),
+pattern_defs AS (
+  SELECT regexp_extract(t, '^(\S+)', 1) AS name, regexp_extract(t, '^\S+\s+(.*)$', 1) AS regex, file_name, line_no
+  FROM pattern_text WHERE t <> '' AND NOT starts_with(t, '#')
+),
+dict AS (
+  SELECT name, regex, file_name, line_no FROM pattern_defs WHERE regex <> '' AND name <> ''
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY file_name DESC, line_no DESC) = 1
+)
+"""
+
+# DuckDB: grok pattern directory.
+GROK_PATTERN_DIRECTORY_SQL = PATTERN_DICTIONARY_SQL + r"""SELECT name, regex, file_name, line_no FROM dict"""
+
+# DuckDB: grok pattern expansion.
+GROK_PATTERN_EXPANSION_SQL = PATTERN_DICTIONARY_SQL + r""",
+edges AS (
+  SELECT DISTINCT name AS src, unnest(regexp_extract_all(regex, '%\{([A-Za-z0-9_]+)(?::[^}]*)?\}', 1)) AS dst FROM dict
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+),
+cyclic AS (SELECT DISTINCT src AS name FROM reach WHERE src = dst),
+summary AS (
+  SELECT src AS name, list_sort(list(DISTINCT dst)) AS refs,
+         bool_or(dst IN (SELECT name FROM cyclic)) AS has_cycle,
+         bool_or(dst NOT IN (SELECT name FROM dict)) AS has_undefined
+  FROM reach GROUP BY src
+),
+ok_names AS (
+  SELECT d.name FROM dict d LEFT JOIN summary s ON s.name = d.name
+  WHERE NOT coalesce(s.has_cycle, false) AND NOT coalesce(s.has_undefined, false)
+),
+paths(src, dst, len) AS (
+  SELECT e.src, e.dst, 1 FROM edges e JOIN ok_names o ON o.name = e.src
+  UNION
+  SELECT p.src, e.dst, p.len + 1 FROM paths p JOIN edges e ON e.src = p.dst
+),
+depths AS (SELECT src AS name, max(len) AS depth FROM paths GROUP BY src)
+SELECT d.name,
+       CASE WHEN coalesce(s.has_cycle, false) THEN 'cycle' WHEN coalesce(s.has_undefined, false) THEN 'undefined' ELSE 'ok' END AS status,
+       CASE WHEN NOT coalesce(s.has_cycle, false) AND NOT coalesce(s.has_undefined, false) THEN coalesce(dp.depth, 0) END::INTEGER AS depth,
+       coalesce(s.refs, []::VARCHAR[]) AS refs
+FROM dict d LEFT JOIN summary s ON s.name = d.name LEFT JOIN depths dp ON dp.name = d.name"""
