@@ -104,31 +104,45 @@ def snapshot_objects(fields: DataFrame) -> DataFrame:
     return grouped.select("snapshot_id", text.json_object(F.col("fields")).alias("json"))
 
 
-def monitor_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per host and 10-second window, totals of the latest successful capture."""
-    caps = read_table(spark, tables_dir, "process_listings").filter(F.col("listing").isNotNull())
-    caps = caps.withColumn("window_start", text.floor_to_seconds(F.col("ts"), MONITOR_PERIOD_S))
-    latest = caps.groupBy("host", "window_start").agg(
-        F.max(F.struct("ts", "snapshot_id", "listing")).alias("_c")
+def capture_totals(listing: F.Column) -> F.Column:
+    """Process count, CPU sum and resident-memory sum of one capture, computed within the row."""
+    lines = probes.listing_lines(listing)
+    procs = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+    zero_cpu = F.lit(0).cast("decimal(38,10)")
+    cpu = F.aggregate(
+        procs, zero_cpu,
+        lambda acc, line: (
+            acc + F.coalesce(probes.decimal_or_null(F.regexp_extract(line, probes.PROCESS_LINE, 2), "decimal(38,10)"), zero_cpu)
+        ).cast("decimal(38,10)"),
     )
-    chosen = latest.select(
-        "host", "window_start", F.col("_c.snapshot_id").alias("snapshot_id"),
-        F.col("_c.ts").alias("ts"), F.col("_c.listing").alias("listing"),
+    rss = F.aggregate(
+        procs, F.lit(0).cast("bigint"),
+        lambda acc, line: acc + F.coalesce(probes.integer_or_null(F.regexp_extract(line, probes.PROCESS_LINE, 3)), F.lit(0).cast("bigint")),
     )
-    rows = probes.process_line_runs(chosen.select("snapshot_id", "host", "ts", "listing"))
-    totals = rows.groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(probes.decimal_or_null(F.col("cpu_text"), "decimal(38,10)")).alias("_cpu"),
-        F.sum(probes.integer_or_null(F.col("rss_text"))).alias("_rss"),
+    return F.struct(F.size(procs).alias("n_proc"), cpu.alias("cpu"), rss.alias("rss"))
+
+
+def monitor_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and 10-second window, totals of the latest successful capture.
+
+    Each capture's totals are computed inside its row, so the job needs a
+    single aggregation (partial in every task) that keeps the latest capture
+    per host and window.
+    """
+    caps = read_table(spark, tables_dir, "process_listings").filter(F.col("listing").isNotNull())
+    caps = caps.select(
+        "host",
+        text.floor_to_seconds(F.col("ts"), MONITOR_PERIOD_S).alias("window_start"),
+        F.struct("ts", "snapshot_id", capture_totals(F.col("listing")).alias("totals")).alias("_c"),
     )
-    out = chosen.join(totals, "snapshot_id", "left")
-    return out.select(
+    latest = caps.groupBy("host", "window_start").agg(F.max("_c").alias("_c"))
+    return latest.select(
         "host",
         "window_start",
-        "snapshot_id",
-        F.coalesce("_n", F.lit(0)).cast("int").alias("n_proc"),
-        F.coalesce(F.col("_cpu").cast("double"), F.lit(0.0)).alias("cpu_total"),
-        F.coalesce("_rss", F.lit(0)).cast("bigint").alias("rss_total"),
+        F.col("_c.snapshot_id").alias("snapshot_id"),
+        F.col("_c.totals.n_proc").cast("int").alias("n_proc"),
+        F.col("_c.totals.cpu").cast("double").alias("cpu_total"),
+        F.col("_c.totals.rss").cast("bigint").alias("rss_total"),
     )
 
 
