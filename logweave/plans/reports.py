@@ -122,6 +122,49 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+IPV4_TEXT = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
+
+
+def canonical_host(host: F.Column) -> F.Column:
+    """A sender's identity across spellings: lower case, domain suffix dropped.
+
+    Bare IPv4 addresses are kept as they are (mapping them to names needs a
+    lookup table the messages do not carry).
+    """
+    return F.when(host.rlike(IPV4_TEXT), host).otherwise(F.split_part(F.lower(host), F.lit("."), F.lit(1)))
+
+
+def host_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per canonical host: how many spellings it arrives under, its rows and the spellings.
+
+    Grouping by exact host text splits one sender over several keys; this
+    report shows which senders are affected and by how much. Two-level
+    aggregation: (canonical, spelling) first, then canonical, so a hot host is
+    pre-reduced in every task.
+    """
+    df = messages(spark, tables_dir).select(canonical_host(F.col("host")).alias("canonical_host"), "host")
+    per_spelling = df.groupBy("canonical_host", "host").agg(F.count(F.lit(1)).alias("_n"))
+    return per_spelling.groupBy("canonical_host").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.array_sort(F.collect_list("host")).alias("spellings"),
+    )
+
+
+def severity_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per host, facility and severity (priority = facility * 8 + severity).
+
+    A NULL priority gives NULL facility and severity, counted as their own group.
+    """
+    df = messages(spark, tables_dir).select(
+        "host",
+        F.floor(F.col("pri") / F.lit(8)).cast("int").alias("facility"),
+        F.pmod(F.col("pri"), F.lit(8)).cast("int").alias("severity"),
+    )
+    return df.groupBy("host", "facility", "severity").agg(F.count(F.lit(1)).alias("n"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views), used to
 # test the jobs above against an independent formulation.
@@ -152,3 +195,19 @@ APPROX_TOP_MESSAGE_SHAPES_SQL = r"""
 WITH shapes AS (SELECT regexp_replace(coalesce(message, ''), '[0-9]+', '#', 'g') AS shape FROM log_messages),
 counted AS (SELECT shape, count(*) AS n_est FROM shapes GROUP BY shape)
 SELECT shape, n_est FROM counted WHERE n_est >= 0.005 * (SELECT count(*) FROM log_messages)"""
+
+# DuckDB: host spelling variants.
+HOST_SPELLING_VARIANTS_SQL = r"""
+WITH c AS (
+  SELECT CASE WHEN regexp_full_match(host, '[0-9]{1,3}(\.[0-9]{1,3}){3}') THEN host
+              ELSE split_part(lower(host), '.', 1) END AS canonical_host, host
+  FROM log_messages
+),
+per_spelling AS (SELECT canonical_host, host, count(*) AS n FROM c GROUP BY ALL)
+SELECT canonical_host, count(*) AS n_spellings, sum(n)::BIGINT AS n_rows, list_sort(list(host)) AS spellings
+FROM per_spelling GROUP BY canonical_host"""
+
+# DuckDB: severity by host.
+SEVERITY_BY_HOST_SQL = r"""
+SELECT host, (pri // 8)::INTEGER AS facility, (pri % 8)::INTEGER AS severity, count(*) AS n
+FROM log_messages GROUP BY ALL"""
