@@ -41,8 +41,8 @@ class Script:
         pass
 
 
-def _send_by_value(*objs) -> None:
-    """Pickle this module and the script's module by value.
+def send_by_value(*objs) -> None:
+    """Pickle this module and the modules of ``objs`` by value.
 
     Python workers then need not import this package, so scripts run even
     where the package is installed only on the machine that defines the job.
@@ -72,7 +72,7 @@ def run_script(
     left out unless ``keep_dropped`` is set.
     """
     names = [f.name for f in output_schema.fields]
-    _send_by_value(make_script, run_script)
+    send_by_value(make_script, run_script)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         script = make_script()

@@ -1,0 +1,54 @@
+"""Per-host feed state for the streaming Atom feed, run by Spark's state store.
+
+State per host: the number of messages seen, a version counter, and at most
+``FEED_SIZE`` newest entries (by received time, then message number), stored
+as JSON text. Each micro-batch that carries the host merges its rows into the
+state and emits the host's current entries under the next version number.
+Only hosts present in a batch are touched.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+FEED_SIZE = 100
+ENTRY_COLUMNS = ["received_us", "seq", "program", "message"]
+OUTPUT_COLUMNS = ["host", "version", "n_messages", "entry_id", "received_us", "seq", "program", "message"]
+
+
+def _as_records(frame: pd.DataFrame) -> list:
+    out = []
+    for received, seq, program, message in frame[ENTRY_COLUMNS].itertuples(index=False, name=None):
+        out.append([
+            int(received),
+            int(seq),
+            None if program is None or (isinstance(program, float) and pd.isna(program)) else program,
+            None if message is None or (isinstance(message, float) and pd.isna(message)) else message,
+        ])
+    return out
+
+
+def update_feed(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge one host's new rows into its feed state and emit its current entries."""
+    host = key[0]
+    if state.exists:
+        n_messages, version, entries_json = state.get
+        kept = json.loads(entries_json)
+    else:
+        n_messages, version, kept = 0, 0, []
+    for batch in batches:
+        n_messages += len(batch)
+        # Keep at most FEED_SIZE rows per chunk before merging, so a hot host's
+        # batch never grows the working set beyond the feed size.
+        newest = batch.sort_values(["received_us", "seq"]).tail(FEED_SIZE)
+        merged = kept + _as_records(newest)
+        merged.sort(key=lambda e: (e[0], e[1]))
+        kept = merged[-FEED_SIZE:]
+    version += 1
+    state.update((n_messages, version, json.dumps(kept)))
+    first_id = n_messages - len(kept)
+    rows = [[host, version, n_messages, first_id + i, e[0], e[1], e[2], e[3]] for i, e in enumerate(kept)]
+    yield pd.DataFrame(rows, columns=OUTPUT_COLUMNS)

@@ -1,0 +1,43 @@
+"""Per-host heartbeat state for the streaming heartbeat source, run by Spark's state store.
+
+State per host: the smallest and largest received time seen (microseconds),
+a generation number and the last tick already emitted in that generation.
+A micro-batch carrying the host emits only the ticks that became due. When a
+late row lowers the host's first time, the tick grid moves: a new generation
+starts and all of its ticks are emitted; readers keep each host's latest
+generation, so every tick of the final grid appears exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+OUTPUT_COLUMNS = ["host", "generation", "tick_us"]
+
+
+def make_update(period_us: int):
+    """State function emitting ticks ``first + k * period_us`` for k >= 1 up to the last time."""
+
+    def update_ticks(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        host = key[0]
+        lo = hi = None
+        for batch in batches:
+            b_lo, b_hi = int(batch["received_us"].min()), int(batch["received_us"].max())
+            lo = b_lo if lo is None else min(lo, b_lo)
+            hi = b_hi if hi is None else max(hi, b_hi)
+        if state.exists:
+            first, last, generation, emitted = state.get
+            if lo < first:
+                first, generation, emitted = lo, generation + 1, 0
+            last = max(last, hi)
+        else:
+            first, last, generation, emitted = lo, hi, 1, 0
+        due = (last - first) // period_us
+        state.update((first, last, generation, due))
+        ks = np.arange(emitted + 1, due + 1, dtype=np.int64)
+        yield pd.DataFrame({"host": host, "generation": generation, "tick_us": first + ks * period_us}, columns=OUTPUT_COLUMNS)
+
+    return update_ticks
