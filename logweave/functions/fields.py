@@ -64,10 +64,20 @@ def set_pair(pairs: Column, name: str, value: Column) -> Column:
 
 def merge_pairs(base: Column, update: Column) -> Column:
     """``base`` with every pair of ``update`` added or overwritten."""
-    kept = F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(update), k))
+    kept = F.map_filter(base, lambda k, v: ~F.map_contains_key(update, k))
     return F.map_concat(kept, update)
 
 
+def override_pairs(base: Column, values: dict[str, Column]) -> Column:
+    """``base`` with the pairs named in ``values`` added or overwritten.
+
+    The names are literals, so the filter is a plain ``IN`` test.
+    """
+    kept = F.map_filter(base, lambda k, v: ~k.isin(*values))
+    args = [x for name, value in values.items() for x in (F.lit(name), value.cast("string"))]
+    return F.map_concat(kept, F.create_map(*args))
+
+
 def glob_regex(glob: str) -> str:
     """Java regex for a whole-name glob: ``*`` any run, ``?`` one character."""
     out = []

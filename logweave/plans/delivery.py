@@ -113,17 +113,19 @@ def bulk_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_document(df: DataFrame) -> DataFrame:
     """Add ``doc``: the JSON document of a message for the search index."""
     pairs = msg.message_document(fl.current_pairs("fields"))
-    extra = F.create_map(
-        F.lit("@timestamp"), text.iso_date(F.col("received_ts")),
-        F.lit("@message"), F.coalesce(F.col("message"), F.lit("")),
-    )
-    return df.withColumn("doc", text.json_object(fl.merge_pairs(pairs, extra)))
+    extra = {
+        "@timestamp": text.iso_date(F.col("received_ts")),
+        "@message": F.coalesce(F.col("message"), F.lit("")),
+    }
+    return df.withColumn("doc", text.json_object(fl.override_pairs(pairs, extra)))
 
 
 def elasticsearch_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-create request bodies of 100 documents each, in arrival order."""
-    df = bulk_document(msg.messages(spark, tables_dir)).select("seq", "received_ts", "doc")
-    numbered = with_ordinal(df, ARRIVAL_ORDER)
+    # Number the raw rows first and render documents afterwards, so each
+    # document is built once (not also by the range partitioner's sampling).
+    raw = msg.messages(spark, tables_dir).select("seq", "received_ts", "host", "program", "source", "message", "fields")
+    numbered = bulk_document(with_ordinal(raw, ARRIVAL_ORDER))
     batched = numbered.select(
         F.floor(F.col("ordinal") / F.lit(BULK_SIZE)).cast("bigint").alias("batch_no"),
         F.struct(F.col("ordinal"), F.col("doc")).alias("entry"),
