@@ -97,6 +97,8 @@ def load_pattern_directory(spark: SparkSession, path: str) -> DataFrame:
     except Exception:  # an absent folder is not an error for a pattern directory
         log.warning("pattern directory %s is missing; using an empty dictionary", path)
         return spark.createDataFrame([], SCHEMAS["pattern_lines"])
+    if raw.isEmpty():
+        log.warning("pattern directory %s is empty; using an empty dictionary", path)
     w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
     return raw.select("file_name", F.row_number().over(w).cast("int").alias("line_no"), F.col("value").alias("line"))
 

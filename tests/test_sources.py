@@ -36,3 +36,10 @@ def test_missing_pattern_directory_is_empty(spark, caplog):
     lines = grok.load_pattern_directory(spark, missing)
     assert lines.count() == 0
     assert any("missing" in r.message for r in caplog.records)
+
+
+def test_empty_pattern_directory_is_empty(spark, caplog):
+    folder = tempfile.mkdtemp(prefix="logweave-patterns-")
+    lines = grok.load_pattern_directory(spark, folder)
+    assert lines.count() == 0
+    assert any("empty" in r.message or "missing" in r.message for r in caplog.records)
