@@ -165,6 +165,26 @@ def severity_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.groupBy("host", "facility", "severity").agg(F.count(F.lit(1)).alias("n"))
 
 
+
+def message_rate_by_source_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival rate per receiving source and UTC minute: rows and distinct senders.
+
+    Shows how load on each receiver varies over time, for sizing receivers
+    and spotting bursts. Two-level aggregation: (source, minute, host) first,
+    then (source, minute), so a hot sender is pre-reduced in every task.
+    """
+    from logweave.functions.text import floor_to_seconds
+
+    df = messages(spark, tables_dir).select(
+        "source", floor_to_seconds(F.col("received_ts"), 60).alias("minute"), "host"
+    )
+    per_host = df.groupBy("source", "minute", "host").agg(F.count(F.lit(1)).alias("_n"))
+    return per_host.groupBy("source", "minute").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_hosts"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views), used to
 # test the jobs above against an independent formulation.
@@ -211,3 +231,9 @@ FROM per_spelling GROUP BY canonical_host"""
 SEVERITY_BY_HOST_SQL = r"""
 SELECT host, (pri // 8)::INTEGER AS facility, (pri % 8)::INTEGER AS severity, count(*) AS n
 FROM log_messages GROUP BY ALL"""
+
+# DuckDB: message rate by source and minute.
+MESSAGE_RATE_BY_SOURCE_MINUTE_SQL = r"""
+SELECT source, to_timestamp((epoch_us(received_ts) // 60000000) * 60) AS minute,
+       count(*) AS n_rows, count(DISTINCT host) AS n_hosts
+FROM log_messages GROUP BY ALL"""
