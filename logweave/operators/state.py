@@ -10,9 +10,10 @@ replayed operations repeat the whole row.
 * ``answer_reads`` is an as-of lookup. A window partitioned by key would put a
   hot key's whole history in one task. Instead the log is range-partitioned
   by ``(k, ts, seq)`` (Spark samples the bounds, splitting a hot key over many
-  partitions); inside each partition a running window finds the previous
-  write, and the last write of every earlier partition is carried in from a
-  table with one row per partition.
+  partitions), written as a table bucketed by range-partition number, so the
+  running window that finds each read's previous write inside its partition
+  needs no further shuffle; the last write of every earlier partition is
+  carried in from a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def final_state(ops: DataFrame) -> DataFrame:
 
 def answer_reads(ops: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One row per read (copies included): seq, k and the value it sees."""
-    numbered = range_numbered(ops.select("seq", "ts", "k", "v"), ["ts", "seq"], ["k"], num_partitions, "state")
+    numbered = range_numbered(ops.select("seq", "ts", "k", "v"), ["ts", "seq"], ["k"], num_partitions, "state", bucketed=True)
     write = F.when(F.col("v").isNotNull(), F.struct(F.col("k").alias("wk"), F.col("v").alias("wv")))
 
     before = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)

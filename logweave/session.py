@@ -56,3 +56,23 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used for explicit range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize_bucketed(df: DataFrame, purpose: str, bucket_col: str, sort_cols: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` as a table bucketed and sorted on ``bucket_col`` and read it back.
+
+    Spark knows the hash partitioning of a bucketed table, so a later window or
+    aggregation keyed on ``bucket_col`` runs without another shuffle. When the
+    rows of one bucket value come from one task (as after a range shuffle on
+    that value), the write needs no shuffle either. The table is registered
+    under a unique name with its files in the shared scratch folder.
+    """
+    spark = df.sparkSession
+    name = f"logweave_scratch_{purpose}_{uuid.uuid4().hex}"
+    (
+        df.write.bucketBy(buckets, bucket_col)
+        .sortBy(*sort_cols)
+        .option("path", scratch_path(spark, purpose))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
