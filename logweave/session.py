@@ -65,9 +65,15 @@ def materialize_bucketed(df: DataFrame, purpose: str, bucket_col: str, sort_cols
     aggregation keyed on ``bucket_col`` runs without another shuffle. When the
     rows of one bucket value come from one task (as after a range shuffle on
     that value), the write needs no shuffle either. The table is registered
-    under a unique name with its files in the shared scratch folder.
+    under a unique name in the session's own in-memory catalog, with its files
+    in the shared scratch folder; with a shared metastore the plain written
+    table is used instead.
     """
     spark = df.sparkSession
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        # Never register scratch tables in a shared metastore; a plain written
+        # table gives the same rows, and a later per-bucket step shuffles.
+        return materialize(df, purpose)
     name = f"logweave_scratch_{purpose}_{uuid.uuid4().hex}"
     (
         df.write.bucketBy(buckets, bucket_col)
