@@ -121,7 +121,3 @@ def rekey_pairs(pairs: Column, glob: str, shift: int) -> Column:
     )
     return F.map_from_entries(F.concat(kept, renamed))
 
-
-def sorted_map(pairs: Column) -> Column:
-    """The same map with entries in name order (code point order)."""
-    return F.map_from_entries(F.array_sort(F.map_entries(pairs)))

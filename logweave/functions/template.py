@@ -158,18 +158,3 @@ def render(template: str, resolve: Resolver | None = None) -> Column:
     nodes, _ = _parse(template)
     return _build(nodes, resolve or default_resolver())
 
-
-def referenced_names(template: str) -> list[str]:
-    """The value names a template reads, in order."""
-    out: list[str] = []
-
-    def walk(nodes: list) -> None:
-        for node in nodes:
-            if node[0] == "var":
-                out.append(node[1])
-            elif node[0] == "fn":
-                for a in node[2]:
-                    walk(a)
-
-    walk(_parse(template)[0])
-    return out

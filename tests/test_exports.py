@@ -43,3 +43,16 @@ def test_monitor_objects_and_feeds(spark, data_root):
     exports.export_atom_feeds(spark, tables(data_root), f"{out}/feeds")
     hosts = [d for d in os.listdir(f"{out}/feeds") if d.startswith("host=")]
     assert len(hosts) == delivery.atom_feed_export(spark, tables(data_root)).count()
+
+
+def test_every_export_writes_output(spark, data_root):
+    import inspect
+
+    out = tempfile.mkdtemp(prefix="logweave-export-")
+    for name, fn in inspect.getmembers(exports, inspect.isfunction):
+        if not name.startswith("export_"):
+            continue
+        target = os.path.join(out, name)
+        fn(spark, tables(data_root), target)
+        written = [f for _, _, files in os.walk(target) for f in files if f.startswith("part-")]
+        assert written, name
