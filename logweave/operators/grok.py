@@ -241,6 +241,96 @@ def count_groups(regex: str) -> int:
     return n
 
 
+# Escapes that stand for a class or a special construct rather than a literal.
+_CLASS_ESCAPES = set("dDsSwWbBAzZGhHvVRXNpPkQEe0123456789xuc")
+_FLAG_MARKERS = ("(?i", "(?x", "(?u", "(?-")
+
+
+def required_literals(pattern: str) -> list[str]:
+    """Literal strings that every match of a rule pattern must contain.
+
+    Conservative: only runs of plain characters at the top level of the
+    pattern (outside groups, classes and references, not made optional by a
+    quantifier) count, and a top-level alternation or a flag that changes
+    literal matching gives none. Used as a cheap ``contains`` test before the
+    regular expression runs.
+    """
+    if any(flag in pattern for flag in _FLAG_MARKERS):
+        return []
+    text = REFERENCE.sub("\x00", pattern)
+    runs: list[str] = []
+    cur: list[str] = []
+    depth = 0
+    i = 0
+    in_class = False
+
+    def flush() -> None:
+        if cur:
+            runs.append("".join(cur))
+            cur.clear()
+
+    while i < len(text):
+        ch = text[i]
+        if in_class:
+            i += 2 if ch == "\\" else 1
+            if ch == "]":
+                in_class = False
+            continue
+        if ch == "\\" and i + 1 < len(text):
+            nxt = text[i + 1]
+            i += 2
+            if depth != 0 or nxt in _CLASS_ESCAPES or nxt.isalnum():
+                flush()
+                continue
+            literal = nxt
+        elif ch == "|":
+            if depth == 0:
+                return []
+            i += 1
+            continue
+        elif ch in "?*{":
+            if cur and depth == 0:
+                cur.pop()
+            flush()
+            if ch == "{":
+                close = text.find("}", i)
+                i = len(text) if close < 0 else close + 1
+            else:
+                i += 1
+            continue
+        elif ch in "[":
+            flush()
+            in_class = True
+            i += 1
+            continue
+        elif ch in "()":
+            flush()
+            depth += 1 if ch == "(" else -1
+            i += 1
+            continue
+        elif ch in ".^$+\x00":
+            flush()
+            i += 1
+            continue
+        else:
+            literal = ch
+            i += 1
+        if depth != 0:
+            flush()
+        elif i < len(text) and text[i] in "?*{":
+            flush()
+        else:
+            cur.append(literal)
+    flush()
+    return runs
+
+
+def prefilter_literal(pattern: str, min_length: int = 2) -> str | None:
+    """The longest required literal of a pattern, if it is worth testing first."""
+    best = max(required_literals(pattern), key=len, default="")
+    return best if len(best) >= min_length else None
+
+
 class _Expander:
     def __init__(self, dictionary: dict[str, str]):
         self.dictionary = dictionary
@@ -274,6 +364,14 @@ class CompiledPattern:
 
     regex: str
     captures: list[tuple[str, int]]  # (field key, group number); later keys win
+    literal: str | None = None  # a substring every match contains, tested first
+
+    def matches(self, text: Column) -> Column:
+        """Whether the pattern occurs in ``text``; a cheap substring test runs first."""
+        found = text.rlike(self.regex)
+        if self.literal:
+            return F.contains(text, F.lit(self.literal)) & found
+        return found
 
     def capture_map(self, text: Column) -> Column:
         latest: dict[str, int] = {}
@@ -305,7 +403,7 @@ def compile_pattern(pattern: str, dictionary: dict[str, str], expander: _Expande
         parts.append("(" + body + ")")
         pos = m.end()
     parts.append(pattern[pos:])
-    return CompiledPattern(REGEX_FLAGS + "".join(parts), captures)
+    return CompiledPattern(REGEX_FLAGS + "".join(parts), captures, prefilter_literal(pattern))
 
 
 @dataclass
@@ -361,7 +459,7 @@ class RuleSet:
         """Order of the first rule whose regex occurs in ``text``; NULL if none."""
         expr = None
         for r in self.rules:
-            cond = text.rlike(r.pattern.regex)
+            cond = r.pattern.matches(text)
             expr = F.when(cond, F.lit(r.order)) if expr is None else expr.when(cond, F.lit(r.order))
         if expr is None:
             return F.lit(None).cast("int")
@@ -407,4 +505,4 @@ def grok_extract(messages: DataFrame, pattern: str, dictionary: dict[str, str],
     """Rows whose message contains a match of one pattern, with its captures."""
     compiled = compile_pattern(pattern, dictionary)
     text = F.coalesce(F.col(message), F.lit(""))
-    return messages.filter(text.rlike(compiled.regex)).withColumn("captures", compiled.capture_map(text))
+    return messages.filter(compiled.matches(text)).withColumn("captures", compiled.capture_map(text))

@@ -233,3 +233,26 @@ def test_heartbeat_ticks(spark):
     )
     got = sorted((r.host, r.tick_ts) for r in sources.heartbeat_ticks(spans).collect())
     assert got == [("h", T0 + datetime.timedelta(seconds=s)) for s in (10, 20, 30)]
+
+
+def test_required_literals_occur_in_every_match():
+    import re
+
+    rng = random.Random(5)
+    pieces = ["a", "b", "c", "(?:", ")", "?", "*", "+", "{2}", ".", "[ab]", "\\.", "|", "x"]
+    for _ in range(2000):
+        pattern = "".join(rng.choice(pieces) for _ in range(rng.randint(1, 8)))
+        try:
+            compiled = re.compile(pattern)
+        except re.error:
+            continue
+        literals = grok.required_literals(pattern)
+        for _ in range(20):
+            candidate = "".join(rng.choice("abcx.{}2") for _ in range(rng.randint(0, 10)))
+            if compiled.search(candidate):
+                assert all(lit in candidate for lit in literals), (pattern, literals, candidate)
+
+
+def test_prefilter_literal_of_rules():
+    assert grok.prefilter_literal("Accepted %{A:m} for %{B:u}") == "Accepted "
+    assert grok.prefilter_literal("x|y") is None and grok.prefilter_literal("(?i)abcd") is None
