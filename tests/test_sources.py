@@ -43,3 +43,32 @@ def test_empty_pattern_directory_is_empty(spark, caplog):
     lines = grok.load_pattern_directory(spark, folder)
     assert lines.count() == 0
     assert any("empty" in r.message or "missing" in r.message for r in caplog.records)
+
+
+def test_landed_lines_stream_resumes_from_checkpoint(spark):
+    from logweave.sources.landing import stream_landed_lines
+
+    root = tempfile.mkdtemp(prefix="logweave-landed-stream-")
+    landing, out, checkpoint = (os.path.join(root, d) for d in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+
+    def land(name, text):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(text)
+
+    def run():
+        query = (
+            stream_landed_lines(spark, landing)
+            .select("message")
+            .writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(out)
+        )
+        query.awaitTermination()
+
+    land("a.txt", "one\ntwo\n")
+    run()
+    land("b.txt", "three\n")
+    run()
+    assert sorted(r.message for r in spark.read.parquet(out).collect()) == ["one", "three", "two"]
