@@ -256,3 +256,20 @@ def test_required_literals_occur_in_every_match():
 def test_prefilter_literal_of_rules():
     assert grok.prefilter_literal("Accepted %{A:m} for %{B:u}") == "Accepted "
     assert grok.prefilter_literal("x|y") is None and grok.prefilter_literal("(?i)abcd") is None
+
+
+def test_strict_int32_and_sized_integers_on_odd_values(spark):
+    # Made-up field values for the test, shaped like the junk the tables hold.
+    values = [" 12 ", "12", " +7", "-2147483648", "2147483647", "2147483648", "", "n/a", "4x2", "900k", "3Mi", "-0", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(
+        "v", numbers.strict_int32(F.col("v")).alias("i"), numbers.sized_integer(F.col("v")).alias("s")
+    ).collect()
+    got = {r.v: (r.i, r.s) for r in rows}
+    assert got[" 12 "] == (None, None)
+    assert got["12"] == (12, 12) and got[" +7"] == (7, None)
+    assert got["-2147483648"][0] == -2147483648 and got["2147483647"][0] == 2147483647
+    assert got["2147483648"] == (None, 2147483648)
+    assert got[""] == (None, None) and got["n/a"] == (None, None) and got["4x2"] == (None, None)
+    assert got["900k"] == (None, 900_000) and got["3Mi"] == (None, 3 * 1024 * 1024)
+    assert got["-0"] == (0, 0) and got[None] == (None, None)
