@@ -27,7 +27,10 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def text_words(text: Column) -> Column:
     """Lower-cased words: runs of letters a-z, digits and all non-ASCII characters."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    text = F.coalesce(text, F.lit(""))
+    # lower() would change other letters too, but is faster where there are none.
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
     return F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0))
 
 
