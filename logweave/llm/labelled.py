@@ -1,4 +1,4 @@
-"""A bounded sample of labelled documents to train text classifiers on."""
+"""Held-out documents, and a bounded sample of labelled ones to train text classifiers on."""
 
 from __future__ import annotations
 
@@ -11,14 +11,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> list[tuple[str, int]]:
-    """Texts and labels of at most ``max_rows`` documents outside the held-out fifth, in a fixed order.
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents outside the held-out fifth.
 
     The labels are sampled first, by a hash of their id, so that the texts of a
-    corpus of any size are read once and only the sample's are collected.
+    corpus of any size are read once and only the sample's go on.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = known.groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text")).collect()
-    return [(r.text, int(r.label)) for r in sorted(rows)]
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")

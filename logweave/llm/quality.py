@@ -76,9 +76,12 @@ def _leaves(gradient: np.ndarray, weight: np.ndarray, cuts: int, ridge: float =
 class QualityModel:
     """Bin edges and lookup tables; ``fit`` learns them, ``scores`` adds them up."""
 
-    def fit(self, samples: list[tuple[str, int]], rounds: int = 60, rate: float = 0.2) -> QualityModel:
-        """Learn the tables of all features, then those of the pairs that explain most of what is left."""
-        values = np.array([features(text) for text, _ in samples] or [[0.0] * len(FEATURES)])
+    def fit(self, samples: list[tuple[list[float], int]], rounds: int = 60, rate: float = 0.2) -> QualityModel:
+        """Learn the tables of all features, then those of the pairs that explain most of what is left.
+
+        ``samples`` holds the features and the label of each text.
+        """
+        values = np.array([x for x, _ in samples] or [[0.0] * len(FEATURES)])
         labels = np.array([y for _, y in samples] or [1.0], float)
         quantiles = lambda n: [np.unique(np.quantile(column, np.linspace(0, 1, n + 1)[1:-1])) for column in values.T]
         self.edges, self.pair_edges = quantiles(_BINS), quantiles(_PAIR_BINS)
@@ -150,7 +153,14 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELS) -> QualityModel:
     """A model fitted to ``labels.quality``; the held-out fifth of the documents is never read."""
-    return QualityModel().fit(training_sample(docs, labels, "quality", max_rows))
+
+    @F.arrow_udf("array<double>")
+    def described(texts: pa.Array) -> pa.Array:
+        return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.float64()))
+
+    sample = training_sample(docs, labels, "quality", max_rows)
+    rows = sample.select("doc_id", "label", described("text").alias("x")).collect()
+    return QualityModel().fit([(r.x, r.label) for r in sorted(rows)])
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from logweave.llm.labelled import held_out, training_sample
 
 #: Most labelled documents to train on.
-MAX_LABELS = 8_000
+MAX_LABELS = 6_000
 
 FUNCTION_WORDS = {
     "en": "the of and to in is that it for with was on are as this be",
@@ -227,7 +227,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELS) -> ToxicityModel:
     """A model fitted to ``labels.toxic``; the held-out fifth of the documents is never read."""
-    return ToxicityModel().fit(training_sample(docs, labels, "toxic", max_rows))
+    rows = training_sample(docs, labels, "toxic", max_rows).select("doc_id", "label", "text").collect()
+    return ToxicityModel().fit([(r.text, r.label) for r in sorted(rows)])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
