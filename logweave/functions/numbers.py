@@ -47,88 +47,32 @@ def sized_integer(text: Column) -> Column:
     return F.when(text.rlike(_SIZED), F.try_multiply(number, factor))
 
 
-_TWO_53 = 9007199254740992.0
-_TWO_63 = 9223372036854775808.0
-# Below this dividend, a decimal rounding boundary can lie between the exact
-# quotient and its nearest double only when the quotient is exactly on it.
-_EXACT_DIVIDEND = 4_500_000_000
 _SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
 
 
-def _split(x: Column) -> tuple[Column, Column]:
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    return hi, x - hi
+def six_decimals(value: Column, negative: Column) -> Column:
+    """A double printed with six decimals like C's ``%f``: its exact value, ties to even.
 
-
-def _product_minus(x: Column, y: Column, z: Column) -> Column:
-    """A double with the exact sign of ``x * y - z`` (Dekker's exact product).
-
-    ``z`` must lie within a factor of two of ``x * y``.
-    """
-    p = x * y
-    xh, xl = _split(x)
-    yh, yl = _split(y)
-    err = ((xh * yh - p) + xh * yl + xl * yh) + xl * yl
-    return (p - z) + err
-
-
-def _java_six_decimals(q: Column) -> Column:
-    """Six decimals for quotients outside the exact path: exact ties half-even, large values exact."""
-    scaled = q * F.lit(128.0)
-    is_tie = (scaled == F.floor(scaled)) & (F.pmod(scaled, F.lit(2.0)) == F.lit(1.0))
-    big = F.abs(q) >= F.lit(_TWO_53)
-    big_text = F.concat(
-        F.when(q == F.lit(_TWO_63), F.lit("9223372036854775808")).otherwise(q.cast("bigint").cast("string")),
-        F.lit(".000000"),
-    )
-    tie_text = F.bround(q.cast("decimal(30,7)"), 6).cast("decimal(30,6)").cast("string")
-    return F.when(big, big_text).when(is_tie, tie_text).otherwise(F.format_string("%.6f", q))
-
-
-def divide_six_decimals(a: Column, b: Column) -> Column:
-    """``a / b`` (bigints, b != 0) as a double, printed with six decimals like C's ``%f``.
-
-    C rounds the exact binary value of the double with ties to even; the JVM
-    formatter rounds its shortest decimal form half-up, which differs when the
-    quotient is a decimal tie such as 0.1234565. For ordinary operands the
-    digits are computed exactly in integer arithmetic from the rational
-    quotient; a rational tie is settled by the side on which the double fell,
-    found with an exact product. Very large operands use the JVM formatter
-    with exact binary ties and large integers corrected.
+    The fraction times a million is a double and an exact remainder, so the side
+    of a rounding boundary that the value lies on is always known.
     """
-    q = F.try_divide(a.cast("double"), b.cast("double"))
-    limit_a = _EXACT_DIVIDEND - 1
-    limit_b = int(_TWO_53)
-    exact_path = a.between(-limit_a, limit_a) & b.between(-limit_b, limit_b)
-    big_a = F.when(exact_path, F.abs(a))
-    big_b = F.when(exact_path, F.abs(b))
-    x = big_a * F.lit(2_000_000)
-    # Integer division via a double estimate, corrected by one either way.
-    t0 = F.when(exact_path, F.floor(x / big_b)).cast("bigint")
-    r0 = x - t0 * big_b
-    t = F.when(r0 < F.lit(0), t0 - F.lit(1)).when(r0 >= big_b, t0 + F.lit(1)).otherwise(t0)
-    rem = x - t * big_b
-    k = F.floor(t / F.lit(2)).cast("bigint")
-    odd = F.pmod(t, F.lit(2)) == F.lit(1)
-    side = _product_minus(F.abs(q), big_b.cast("double"), big_a.cast("double"))
-    micro = (
-        F.when(odd & (rem == F.lit(0)) & (side < F.lit(0.0)), k)
-        .when(odd & (rem == F.lit(0)) & (side > F.lit(0.0)), k + F.lit(1))
-        .when(odd & (rem == F.lit(0)), k + F.pmod(k, F.lit(2)))
-        .when(odd, k + F.lit(1))
-        .otherwise(k)
-    )
-    negative = (a < F.lit(0)) != (b < F.lit(0))
-    whole = F.floor(micro / F.lit(1_000_000)).cast("bigint")
-    frac = F.pmod(micro, F.lit(1_000_000))
-    exact_text = F.concat(
-        F.when(negative, F.lit("-")).otherwise(F.lit("")),
-        whole.cast("string"),
-        F.lit("."),
-        F.lpad(frac.cast("string"), 6, "0"),
+    size = F.abs(value)
+    whole = F.floor(size)
+    fraction = size - whole.cast("double")
+    scaled = fraction * F.lit(1e6)
+    wide = fraction * F.lit(_SPLITTER)
+    high = wide - (wide - fraction)
+    remainder = (high * F.lit(1e6) - scaled) + (fraction - high) * F.lit(1e6)
+    micros = F.floor(scaled)
+    beyond_half = (scaled - micros.cast("double") - F.lit(0.5)) + remainder
+    rounded = micros + F.when(beyond_half > 0, 1).when(beyond_half == 0, F.pmod(micros, F.lit(2))).otherwise(0)
+    carry = F.when(rounded == 1_000_000, 1).otherwise(0)
+    # 2^63, the one quotient of two bigints that is no bigint itself.
+    digits = F.when(size == F.lit(2.0**63), F.lit(str(2**63))).otherwise((whole + carry).cast("string"))
+    return F.concat(
+        F.when(negative, F.lit("-")).otherwise(F.lit("")), digits, F.lit("."),
+        F.lpad(F.pmod(rounded, F.lit(1_000_000)).cast("string"), 6, "0"),
     )
-    return F.when(exact_path, exact_text).otherwise(_java_six_decimals(q))
 
 
 def float_divide(a_text: Column, b_text: Column) -> Column:
@@ -136,63 +80,14 @@ def float_divide(a_text: Column, b_text: Column) -> Column:
 
     Malformed input or a zero divisor gives the text 'NaN'.
     """
-    a = sized_integer(a_text)
-    b = sized_integer(b_text)
-    return F.when(a.isNull() | b.isNull() | (b == F.lit(0)), F.lit("NaN")).otherwise(divide_six_decimals(a, b))
+    a, b = sized_integer(a_text), sized_integer(b_text)
+    quotient = F.try_divide(a.cast("double"), b.cast("double"))
+    return F.coalesce(six_decimals(quotient, (a < 0) != (b < 0)), F.lit("NaN"))
 
 
 def with_float_divide(df, a_text: Column, b_text: Column, name: str):
-    """Add ``name`` = ``$(// a b)`` to a DataFrame, same result as ``float_divide``.
-
-    Each intermediate value (operands, quotient, integer digits, tie side) is
-    projected once as its own column, so the rounding logic reads plain
-    columns and the generated code stays small enough for whole-stage codegen.
-    """
-    c = F.col
-    limit_a = _EXACT_DIVIDEND - 1
-    limit_b = int(_TWO_53)
-    out = df.withColumn("_fd_a", sized_integer(a_text)).withColumn("_fd_b", sized_integer(b_text))
-    out = out.withColumn("_fd_valid", c("_fd_a").isNotNull() & c("_fd_b").isNotNull() & (c("_fd_b") != F.lit(0)))
-    out = out.withColumn(
-        "_fd_exact", c("_fd_valid") & c("_fd_a").between(-limit_a, limit_a) & c("_fd_b").between(-limit_b, limit_b)
-    )
-    out = out.withColumn("_fd_q", F.when(c("_fd_valid"), F.try_divide(c("_fd_a").cast("double"), c("_fd_b").cast("double"))))
-    out = out.withColumn("_fd_ua", F.when(c("_fd_exact"), F.abs(c("_fd_a"))))
-    out = out.withColumn("_fd_ub", F.when(c("_fd_exact"), F.abs(c("_fd_b"))))
-    out = out.withColumn("_fd_x", c("_fd_ua") * F.lit(2_000_000))
-    out = out.withColumn("_fd_t0", F.floor(c("_fd_x") / c("_fd_ub")).cast("bigint"))
-    out = out.withColumn("_fd_r0", c("_fd_x") - c("_fd_t0") * c("_fd_ub"))
-    out = out.withColumn(
-        "_fd_t",
-        F.when(c("_fd_r0") < F.lit(0), c("_fd_t0") - F.lit(1))
-        .when(c("_fd_r0") >= c("_fd_ub"), c("_fd_t0") + F.lit(1))
-        .otherwise(c("_fd_t0")),
-    )
-    out = out.withColumn("_fd_tie", (F.pmod(c("_fd_t"), F.lit(2)) == F.lit(1)) & (c("_fd_x") == c("_fd_t") * c("_fd_ub")))
-    out = out.withColumn("_fd_odd", F.pmod(c("_fd_t"), F.lit(2)) == F.lit(1))
-    out = out.withColumn("_fd_k", F.floor(c("_fd_t") / F.lit(2)).cast("bigint"))
-    out = out.withColumn(
-        "_fd_side",
-        F.when(c("_fd_tie"), _product_minus(F.abs(c("_fd_q")), c("_fd_ub").cast("double"), c("_fd_ua").cast("double"))),
-    )
-    out = out.withColumn(
-        "_fd_micro",
-        F.when(c("_fd_tie") & (c("_fd_side") < F.lit(0.0)), c("_fd_k"))
-        .when(c("_fd_tie") & (c("_fd_side") > F.lit(0.0)), c("_fd_k") + F.lit(1))
-        .when(c("_fd_tie"), c("_fd_k") + F.pmod(c("_fd_k"), F.lit(2)))
-        .when(c("_fd_odd"), c("_fd_k") + F.lit(1))
-        .otherwise(c("_fd_k")),
-    )
-    exact_text = F.concat(
-        F.when((c("_fd_a") < F.lit(0)) != (c("_fd_b") < F.lit(0)), F.lit("-")).otherwise(F.lit("")),
-        F.floor(c("_fd_micro") / F.lit(1_000_000)).cast("bigint").cast("string"),
-        F.lit("."),
-        F.lpad(F.pmod(c("_fd_micro"), F.lit(1_000_000)).cast("string"), 6, "0"),
-    )
-    out = out.withColumn(
-        name,
-        F.when(~c("_fd_valid"), F.lit("NaN"))
-        .when(c("_fd_exact"), exact_text)
-        .otherwise(_java_six_decimals(c("_fd_q"))),
-    )
-    return out.drop(*[x for x in out.columns if x.startswith("_fd_")])
+    """Add ``name`` = ``$(// a b)``, with the operands and the quotient as columns on the way, so each is computed once."""
+    read = df.withColumns({"_a": sized_integer(a_text), "_b": sized_integer(b_text)})
+    divided = read.withColumn("_q", F.try_divide(F.col("_a").cast("double"), F.col("_b").cast("double")))
+    text = six_decimals(F.col("_q"), (F.col("_a") < 0) != (F.col("_b") < 0))
+    return divided.withColumn(name, F.coalesce(text, F.lit("NaN"))).drop("_a", "_b", "_q")

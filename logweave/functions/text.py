@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
-
-
-def utc_wall_clock(ts: Column) -> Column:
-    """A timestamp shifted so that rendering it in the session zone shows UTC."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
 def iso_date(ts: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS+00:00`` in UTC, fractions dropped."""
-    return F.date_format(utc_wall_clock(ts), ISO_FORMAT)
+    """``YYYY-MM-DDTHH:MM:SS+00:00`` in UTC whatever the session zone, fractions dropped."""
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    parts = [F.lpad(F.floor(F.pmod(seconds, F.lit(60 * unit)) / unit).cast("string"), 2, "0") for unit in (60, 1)]
+    hours = F.lpad(F.floor(seconds / 3600).cast("string"), 2, "0")
+    return F.concat(utc_day(ts).cast("string"), F.lit("T"), F.concat_ws(":", hours, *parts), F.lit("+00:00"))
 
 
 def epoch_seconds(ts: Column) -> Column:

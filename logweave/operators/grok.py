@@ -28,10 +28,12 @@ import logging
 import re
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import MAP_TYPE, empty_map
+from logweave.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +96,9 @@ def load_pattern_directory(spark: SparkSession, path: str) -> DataFrame:
 
     try:
         raw = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    except Exception:  # an absent folder is not an error for a pattern directory
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.warning("pattern directory %s is missing; using an empty dictionary", path)
         return spark.createDataFrame([], SCHEMAS["pattern_lines"])
     if raw.isEmpty():
@@ -103,92 +107,59 @@ def load_pattern_directory(spark: SparkSession, path: str) -> DataFrame:
     return raw.select("file_name", F.row_number().over(w).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
-def pattern_expansion(pattern_lines: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _longest_paths(edges: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and the ``steps`` of the longest path between them, for graphs without cycles.
+
+    Each round joins the known paths with themselves, so their length doubles.
+    With cycles, ``steps`` is the number of names at most, and all pairs are found.
+    """
+    most = edges.select("src").distinct().count()
+    paths, state = checkpointed(edges.withColumn("steps", F.lit(1)).coalesce(1)), None
+    while state != (state := tuple(paths.agg(F.count("*"), F.sum("steps")).first())):
+        on = paths.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("steps").alias("more"))
+        longer = paths.join(F.broadcast(on), "dst").select(
+            "src", F.col("end").alias("dst"), F.least(F.col("steps") + F.col("more"), F.lit(most)).alias("steps")
+        )
+        paths = checkpointed(paths.union(longer).groupBy("src", "dst").agg(F.max("steps").alias("steps")).coalesce(1))
+    return paths
+
+
+def pattern_expansion(pattern_lines: DataFrame) -> DataFrame:
     """Resolve references transitively for every dictionary name.
 
-    Semi-naive transitive closure with joins: each round extends known
-    (name, reached) pairs by one reference edge, until no new pair appears.
-    The reference graph is a catalogue, so each round's delta is small; the
-    loop ends after at most (longest simple chain + 1) rounds.
+    The reference graph is a catalogue of bounded size, checked here; chains of
+    any length are followed to their end.
 
     Columns: name, status ('ok' | 'undefined' | 'cycle'), depth (longest chain
     for 'ok', else NULL), refs (sorted reachable names).
     """
-    spark = pattern_lines.sparkSession
-    dictionary = pattern_dictionary(pattern_lines).select("name", "regex")
-    edges = (
-        dictionary.select(
-            F.col("name").alias("src"),
-            F.explode(F.regexp_extract_all("regex", F.lit(REFERENCE_JAVA), 1)).alias("dst"),
-        )
-        .distinct()
-        .cache()
-    )
-    reach = edges.select("src", "dst").cache()
-    delta = reach
-    for _ in range(max_rounds):
-        step = (
-            delta.alias("d")
-            .join(edges.alias("e"), F.col("d.dst") == F.col("e.src"))
-            .select(F.col("d.src").alias("src"), F.col("e.dst").alias("dst"))
-            .distinct()
-        )
-        new = step.join(reach, ["src", "dst"], "left_anti").cache()
-        if new.isEmpty():
-            break
-        reach = reach.unionByName(new).cache()
-        delta = new
-
+    dictionary = pattern_dictionary(pattern_lines).select("name", "regex").coalesce(1).cache()
+    if dictionary.count() > MAX_CATALOGUE_ROWS:
+        raise ValueError(f"the pattern dictionary has more than {MAX_CATALOGUE_ROWS} names")
+    edges = dictionary.select(
+        F.col("name").alias("src"), F.explode(F.regexp_extract_all("regex", F.lit(REFERENCE_JAVA), 1)).alias("dst")
+    ).distinct()
+    paths = _longest_paths(edges)
     defined = dictionary.select(F.col("name").alias("dst"), F.lit(True).alias("_defined"))
-    marked = reach.join(defined, "dst", "left")
-    on_cycle = reach.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("dst"), F.lit(True).alias("_cyclic"))
-    marked = marked.join(on_cycle, "dst", "left")
-    summary = marked.groupBy("src").agg(
-        F.array_sort(F.collect_set("dst")).alias("refs"),
-        F.max(F.coalesce("_cyclic", F.lit(False))).alias("_cycle"),
-        F.max(F.col("_defined").isNull()).alias("_undefined"),
-    )
-
-    # Longest chain on the acyclic part: iterate depth(n) = 1 + max depth(child).
-    names = dictionary.select(F.col("name"))
-    depth = names.select("name", F.lit(0).alias("depth"))
-    ok_edges = edges.join(summary.filter(~F.col("_cycle") & ~F.col("_undefined")).select(F.col("src")), "src")
-    for _ in range(max_rounds):
-        nxt = (
-            ok_edges.join(depth.withColumnRenamed("name", "dst"), "dst")
-            .groupBy("src")
-            .agg((F.max("depth") + 1).alias("d2"))
-        )
-        updated = (
-            depth.join(nxt.withColumnRenamed("src", "name"), "name", "left")
-            .select("name", F.greatest("depth", F.coalesce("d2", F.lit(0))).alias("depth"))
-            .cache()
-        )
-        changed = updated.join(depth, ["name", "depth"], "left_anti")
-        if changed.isEmpty():
-            break
-        depth = updated
-
-    out = (
-        names.join(summary.withColumnRenamed("src", "name"), "name", "left")
-        .join(depth, "name", "left")
-        .select(
-            "name",
-            F.when(F.coalesce("_cycle", F.lit(False)), "cycle")
-            .when(F.coalesce("_undefined", F.lit(False)), "undefined")
-            .otherwise("ok")
-            .alias("status"),
-            F.coalesce("refs", F.array().cast("array<string>")).alias("refs"),
-            "depth",
-        )
-        .select(
-            "name",
-            "status",
-            F.when(F.col("status") == "ok", F.col("depth")).cast("int").alias("depth"),
-            "refs",
+    on_cycle = paths.filter("src = dst").select("dst", F.lit(True).alias("_cyclic"))
+    summary = (
+        paths.join(F.broadcast(defined), "dst", "left")
+        .join(F.broadcast(on_cycle), "dst", "left")
+        .groupBy(F.col("src").alias("name"))
+        .agg(
+            F.array_sort(F.collect_set("dst")).alias("refs"),
+            F.max("steps").alias("depth"),
+            F.max(F.coalesce("_cyclic", F.lit(False))).alias("_cycle"),
+            F.max(F.col("_defined").isNull()).alias("_undefined"),
         )
     )
-    return out
+    status = F.when(F.col("_cycle"), "cycle").when(F.col("_undefined"), "undefined").otherwise("ok")
+    return dictionary.join(F.broadcast(summary), "name", "left").select(
+        "name",
+        status.alias("status"),
+        F.when(status == "ok", F.coalesce("depth", F.lit(0))).cast("int").alias("depth"),
+        F.coalesce("refs", F.array().cast("array<string>")).alias("refs"),
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -243,7 +214,8 @@ def count_groups(regex: str) -> int:
 
 # Escapes that stand for a class or a special construct rather than a literal.
 _CLASS_ESCAPES = set("dDsSwWbBAzZGhHvVRXNpPkQEe0123456789xuc")
-_FLAG_MARKERS = ("(?i", "(?x", "(?u", "(?-")
+# Inline flags, quoted text, and classes whose end is not the first bracket: no literal is read from these.
+_UNREADABLE = re.compile(r"\(\?[a-zA-Z-]+[:)]|\(\?#|\\Q|\[\^?\]|\[[^\]]*(\[|&&)")
 
 
 def required_literals(pattern: str) -> list[str]:
@@ -255,7 +227,7 @@ def required_literals(pattern: str) -> list[str]:
     literal matching gives none. Used as a cheap ``contains`` test before the
     regular expression runs.
     """
-    if any(flag in pattern for flag in _FLAG_MARKERS):
+    if _UNREADABLE.search(pattern):
         return []
     text = REFERENCE.sub("\x00", pattern)
     runs: list[str] = []
@@ -331,6 +303,51 @@ def prefilter_literal(pattern: str, min_length: int = 2) -> str | None:
     return best if len(best) >= min_length else None
 
 
+# Names of POSIX classes in PCRE, and what Java calls the same sets.
+POSIX_CLASSES = {
+    "alnum": r"\p{Alnum}", "alpha": r"\p{Alpha}", "ascii": r"\p{ASCII}", "blank": r"\p{Blank}", "cntrl": r"\p{Cntrl}",
+    "digit": r"\p{Digit}", "graph": r"\p{Graph}", "lower": r"\p{Lower}", "print": r"\p{Print}", "punct": r"\p{Punct}",
+    "space": r"\p{Space}", "upper": r"\p{Upper}", "word": r"\w", "xdigit": r"\p{XDigit}",
+}
+_CLASS_TOKEN = re.compile(r"\\.|\[:(\^?)(\w+):\]|&&|[\[\]]|[^\\\[\]&]+|&", re.S)
+
+
+def java_classes(regex: str) -> str:
+    """A PCRE regex with its bracket classes as Java reads them.
+
+    POSIX names become properties, and ``[`` and ``&&``, which stand for
+    themselves in PCRE, are escaped.
+    """
+    out, inside, at = [], False, 0
+    while at < len(regex):
+        if not inside:
+            if regex[at] == "[" and (m := re.match(r"\[\^?\]?", regex[at:])):
+                out.append(m[0].replace("]", r"\]"))
+                at, inside = at + len(m[0]), True
+            else:
+                step = 2 if regex[at] == "\\" else 1
+                out.append(regex[at : at + step])
+                at += step
+            continue
+        m = _CLASS_TOKEN.match(regex, at)
+        if m is None:  # a lone backslash ends the text; the regex compiler reports it
+            return "".join(out) + regex[at:]
+        token, name = m[0], m[2]
+        if name in POSIX_CLASSES:
+            known = POSIX_CLASSES[name]
+            token = known.swapcase() if m[1] and name == "word" else known.replace("\\p", "\\P") if m[1] else known
+        elif token.startswith("["):
+            token = "\\" + token[0]
+            m = re.compile(r"\[").match(regex, at)
+        elif token == "&&":
+            token = r"&\&"
+        elif token == "]":
+            inside = False
+        out.append(token)
+        at = m.end()
+    return "".join(out)
+
+
 class _Expander:
     def __init__(self, dictionary: dict[str, str]):
         self.dictionary = dictionary
@@ -344,7 +361,7 @@ class _Expander:
         if name not in self.dictionary:
             raise GrokPatternError(f"undefined pattern {name!r}")
         body = REFERENCE.sub(
-            lambda m: "(?:" + self.definition(m.group(1), (*stack, name)) + ")", self.dictionary[name]
+            lambda m: "(?:" + self.definition(m.group(1), (*stack, name)) + ")", java_classes(self.dictionary[name])
         )
         self.memo[name] = body
         return body
@@ -363,7 +380,8 @@ class CompiledPattern:
     """A rule expanded into one Java regex with numbered capture groups."""
 
     regex: str
-    captures: list[tuple[str, int]]  # (field key, group number); later keys win
+    # Field key, group number, and the regex of a capture that a match may pass by; later keys win.
+    captures: list[tuple[str, int, str | None]]
     literal: str | None = None  # a substring every match contains, tested first
 
     def matches(self, text: Column) -> Column:
@@ -374,35 +392,45 @@ class CompiledPattern:
         return found
 
     def capture_map(self, text: Column) -> Column:
-        latest: dict[str, int] = {}
-        for key, group in self.captures:
-            latest.pop(key, None)
-            latest[key] = group
-        if not latest:
+        """The captured values by key, without captures that took no part in the match."""
+        values: dict[str, list[Column]] = {}
+        for key, group, optional in self.captures:
+            value = F.regexp_extract(text, self.regex, group)
+            if optional is not None:
+                # Spark gives '' for a group that took no part; a group that cannot match '' took none then.
+                value = F.when((value != "") | F.lit("").rlike(f"{REGEX_FLAGS}^(?:{optional})$"), value)
+            values.setdefault(key, []).insert(0, value)
+        if not values:
             return empty_map()
-        args: list[Column] = []
-        for key, group in latest.items():
-            args += [F.lit(key), F.regexp_extract(text, self.regex, group)]
-        return F.create_map(*args)
+        pairs = F.create_map(*(x for key, found in values.items() for x in (F.lit(key), F.coalesce(*found))))
+        if all(optional is None for _, _, optional in self.captures):
+            return pairs
+        return F.map_filter(pairs, lambda key, value: value.isNotNull())
+
+
+def _optional(pattern: str, reference: re.Match) -> bool:
+    """Whether a match of the pattern might pass by a reference in it: told from its surroundings, on the safe side."""
+    own = REFERENCE.sub("", pattern)
+    return "|" in own or "(" in own or pattern[reference.end() : reference.end() + 1] in ("?", "*", "{")
 
 
 def compile_pattern(pattern: str, dictionary: dict[str, str], expander: _Expander | None = None) -> CompiledPattern:
     expander = expander or _Expander(dictionary)
     parts: list[str] = []
-    captures: list[tuple[str, int]] = []
+    captures: list[tuple[str, int, str | None]] = []
     group = 0
     pos = 0
     for m in REFERENCE.finditer(pattern):
-        literal = pattern[pos : m.start()]
+        literal = java_classes(pattern[pos : m.start()])
         group += count_groups(literal)
         parts.append(literal)
         body = expander.definition(m.group(1))
         group += 1
-        captures.append((capture_key(m.group(1), m.group(2)), group))
+        captures.append((capture_key(m.group(1), m.group(2)), group, body if _optional(pattern, m) else None))
         group += count_groups(body)
         parts.append("(" + body + ")")
         pos = m.end()
-    parts.append(pattern[pos:])
+    parts.append(java_classes(pattern[pos:]))
     return CompiledPattern(REGEX_FLAGS + "".join(parts), captures, prefilter_literal(pattern))
 
 

@@ -8,12 +8,9 @@ replayed operations repeat the whole row.
 * ``final_state`` is a plain aggregation; partial aggregation keeps one
   candidate per key per task, so a hot key costs no more than a cold one.
 * ``answer_reads`` is an as-of lookup. A window partitioned by key would put a
-  hot key's whole history in one task. Instead the log is range-partitioned
-  by ``(k, ts, seq)`` (Spark samples the bounds, splitting a hot key over many
-  partitions), written as a table bucketed by range-partition number, so the
-  running window that finds each read's previous write inside its partition
-  needs no further shuffle; the last write of every earlier partition is
-  carried in from a table with one row per partition.
+  hot key's whole history in one task, so a key's operations are cut into
+  stretches of time. The last write of each stretch is carried forward in a
+  small table, and only the operations of one stretch share a window.
 """
 
 from __future__ import annotations
@@ -21,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.ordinal import range_numbered
-
-_PART, _ROW = "_ord_part", "_ord_row"
+#: Length of a stretch of one key's operations.
+STRETCH_S = 600
 
 
 def final_state(ops: DataFrame) -> DataFrame:
@@ -33,27 +29,14 @@ def final_state(ops: DataFrame) -> DataFrame:
     return last.select("k", F.col("_w.v").alias("v"), F.col("_w.ts").alias("ts"), F.col("_w.seq").alias("seq"))
 
 
-def answer_reads(ops: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def answer_reads(ops: DataFrame, stretch_s: int = STRETCH_S) -> DataFrame:
     """One row per read (copies included): seq, k and the value it sees."""
-    numbered = range_numbered(ops.select("seq", "ts", "k", "v"), ["ts", "seq"], ["k"], num_partitions, "state", bucketed=True)
-    write = F.when(F.col("v").isNotNull(), F.struct(F.col("k").alias("wk"), F.col("v").alias("wv")))
-
-    before = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
-    local = numbered.withColumn("_prev", F.last(write, ignorenulls=True).over(before))
-
-    # Last write of every range partition (NULL when it holds none); each
-    # partition then carries the last write of all earlier ones. The table has
-    # one row per range partition, so it is bounded by the partition count.
-    wrote = F.col("v").isNotNull()
-    last_in_part = numbered.groupBy(_PART).agg(
-        F.max_by(write, F.when(wrote, F.col(_ROW))).alias("_last")
-    )
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_part.select(
-        F.col(_PART).alias("_cpart"), F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
+    cut = ops.select("seq", "ts", "k", "v", F.floor(F.unix_seconds("ts") / F.lit(stretch_s)).alias("stretch"))
+    upto = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    last_writes = cut.groupBy("k", "stretch").agg(F.max(F.when(F.col("v").isNotNull(), F.struct("ts", "seq", "v"))).alias("last"))
+    carried = last_writes.select(
+        "k", "stretch", F.last("last.v", ignorenulls=True).over(upto(Window.partitionBy("k").orderBy("stretch"))).alias("carried")
     )
-
-    reads = local.filter(F.col("v").isNull()).join(F.broadcast(carry), F.col(_PART) == F.col("_cpart"), "left")
-    seen = F.coalesce(F.col("_prev"), F.col("_carry"))
-    value = F.when(seen["wk"] == F.col("k"), seen["wv"]).otherwise(F.lit(""))
-    return reads.select("seq", "k", value.alias("value"))
+    seen = F.last("v", ignorenulls=True).over(upto(Window.partitionBy("k", "stretch").orderBy("ts", "seq")))
+    reads = cut.withColumn("seen", seen).filter(F.col("v").isNull())
+    return reads.join(carried, ["k", "stretch"]).select("seq", "k", F.coalesce("seen", "carried", F.lit("")).alias("value"))

@@ -95,6 +95,11 @@ def partition_failover(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def arrival_second() -> F.Column:
+    """The second a message arrived in: slices of the arrival order."""
+    return F.unix_seconds("received_ts")
+
+
 # ---------------------------------------------------------------------------
 # Batches and bulk requests
 
@@ -102,7 +107,7 @@ def partition_failover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive batches of 100 messages in arrival order; the last holds the rest."""
     df = msg.messages(spark, tables_dir).select("seq", "received_ts")
-    numbered = with_ordinal(df, ARRIVAL_ORDER)
+    numbered = with_ordinal(df, ARRIVAL_ORDER, arrival_second())
     return numbered.select(
         F.floor(F.col("ordinal") / F.lit(BULK_SIZE)).cast("bigint").alias("batch_no"),
         F.pmod(F.col("ordinal"), F.lit(BULK_SIZE)).cast("int").alias("position"),
@@ -122,10 +127,8 @@ def bulk_document(df: DataFrame) -> DataFrame:
 
 def elasticsearch_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-create request bodies of 100 documents each, in arrival order."""
-    # Number the raw rows first and render documents afterwards, so each
-    # document is built once (not also by the range partitioner's sampling).
     raw = msg.messages(spark, tables_dir).select("seq", "received_ts", "host", "program", "source", "message", "fields")
-    numbered = bulk_document(with_ordinal(raw, ARRIVAL_ORDER))
+    numbered = bulk_document(with_ordinal(raw, ARRIVAL_ORDER, arrival_second()))
     batched = numbered.select(
         F.floor(F.col("ordinal") / F.lit(BULK_SIZE)).cast("bigint").alias("batch_no"),
         F.struct(F.col("ordinal"), F.col("doc")).alias("entry"),
@@ -209,14 +212,14 @@ def atom_feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1-based arrival count of each message within its host."""
     df = msg.messages(spark, tables_dir).select("host", "received_ts", "seq")
-    numbered = with_ordinal(df, ARRIVAL_ORDER, keys=["host"])
+    numbered = with_ordinal(df, ARRIVAL_ORDER, arrival_second(), keys=["host"])
     return numbered.select("host", (F.col("ordinal") + 1).cast("bigint").alias("counter"), "seq")
 
 
 def frames_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames ('${MESSAGE}') for push consumers (round robin) and publish subscribers (prefix)."""
     df = msg.messages(spark, tables_dir).select("seq", "received_ts", F.coalesce("message", F.lit("")).alias("frame"))
-    numbered = with_ordinal(df, ARRIVAL_ORDER)
+    numbered = with_ordinal(df, ARRIVAL_ORDER, arrival_second())
     consumers = F.array(*[F.lit(c) for c in PUSH_CONSUMERS])
     push = numbered.select(
         F.lit("push").alias("mode"),
@@ -240,6 +243,12 @@ def date_order() -> list[F.Column]:
     return [F.col("DATE").asc_nulls_first(), F.col("doc_id").asc()]
 
 
+def date_slice(date: str, doc_id: str) -> F.Column:
+    """Slices of the document order: some minutes of dates, or part of the documents without one."""
+    undated = F.coalesce(F.col(date), F.lit("")) == ""
+    return F.struct(F.col(date).isNotNull(), F.substring(date, 1, 7), F.when(undated, F.substring(doc_id, 1, 3)))
+
+
 def e(name: str) -> F.Column:
     """A document field rendered for a template: NULL as ''."""
     return F.coalesce(F.col(name), F.lit(""))
@@ -258,7 +267,7 @@ def palette(docs: DataFrame) -> DataFrame:
         F.struct(F.col("DATE").isNotNull().alias("has_date"), F.col("DATE"), F.col("doc_id")).alias("_first"),
     )
     firsts = keyed.groupBy("color_key").agg(F.min("_first").alias("_first"))
-    ranked = with_ordinal(firsts, [F.col("_first")])
+    ranked = with_ordinal(firsts, [F.col("_first")], date_slice("_first.DATE", "_first.doc_id"))
     return ranked.select(
         "color_key",
         (F.col("ordinal") + 1).cast("bigint").alias("rank"),
@@ -281,7 +290,7 @@ def gource_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         e("HOST").alias("color_key"),
     )
     joined = lines.join(colors, "color_key", "left")
-    numbered = with_ordinal(joined, date_order())
+    numbered = with_ordinal(joined, date_order(), date_slice("DATE", "doc_id"))
     return numbered.select(
         (F.col("ordinal") + 1).cast("bigint").alias("line_no"),
         F.concat(F.col("_line"), F.col("color")).alias("line"),

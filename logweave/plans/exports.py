@@ -49,8 +49,8 @@ def export_atom_feeds(spark: SparkSession, tables_dir: str, out: str) -> None:
 
 
 def export_bulk_bodies(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """One bulk-create request body per batch."""
-    writers.write_documents(delivery.elasticsearch_bulk_export(spark, tables_dir), "batch_no", "body", out)
+    """Bulk-create request bodies, one row each, in one folder."""
+    writers.write_table(delivery.elasticsearch_bulk_export(spark, tables_dir), out, mode="overwrite")
 
 
 def export_gource(spark: SparkSession, tables_dir: str, out: str) -> None:

@@ -201,29 +201,26 @@ def probe_pairs(message: Column) -> Column:
     A whole-text JSON object gives one pair per scalar member (a repeated
     member keeps its last value); any other text gives ``MESSAGE`` = text.
     """
-    as_text = F.from_json(message, "map<string,string>")
-    as_variant = F.from_json(message, "map<string,variant>")
-    strict = F.try_parse_json(message)
-    trimmed = F.trim(message)
+    # Alone, the parser takes text after the first value; inside brackets, only
+    # one whole value leaves one element, and inside an object one member.
+    wrapped = lambda before, after, kind: F.try_parse_json(F.concat(F.lit(before), message, F.lit(after))).try_cast(kind)
+    values = wrapped("[", "]", "array<variant>")
     is_object = (
-        as_text.isNotNull()
-        & F.startswith(trimmed, F.lit("{"))
-        & F.endswith(trimmed, F.lit("}"))
-        & (strict.isNull() | F.schema_of_variant(strict).startswith("OBJECT"))
-    )
-    scalar_names = F.map_keys(
-        F.map_filter(as_variant, lambda k, v: F.schema_of_variant(v).rlike(SCALAR_VARIANT_TYPES))
-    )
-    members = F.transform(
-        F.array_sort(scalar_names),
-        lambda k: F.struct(k.alias("name"), F.element_at(as_text, k).alias("value")),
+        (F.size(values) == 1)
+        & (F.size(wrapped('{"v":', "}", "map<string,variant>")) == 1)
+        & F.schema_of_variant(F.get(values, F.lit(0))).startswith("OBJECT")
     )
+    members = F.map_entries(F.get(values, F.lit(0)).try_cast("map<string,variant>"))
+    scalars = F.filter(members, lambda m: F.schema_of_variant(m["value"]).rlike(SCALAR_VARIANT_TYPES))
+    pairs = F.array_sort(F.transform(scalars, lambda m: F.struct(m["key"].alias("name"), m["value"].cast("string").alias("value"))))
     plain = F.array(F.struct(F.lit("MESSAGE").alias("name"), message.alias("value")))
-    return F.when(is_object, members).otherwise(plain)
+    return F.when(is_object, pairs).otherwise(plain)
 
 
 def probe_results_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name/value pairs of probe results (messages of program 'app')."""
+    # Of a repeated member, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = messages(spark, tables_dir).filter((F.col("program") == PROBE_PROGRAM) & F.col("message").isNotNull())
     pairs = df.select("seq", F.explode(probe_pairs(F.col("message"))).alias("p"))
     return pairs.select("seq", F.col("p.name").alias("name"), F.col("p.value").alias("value"))

@@ -62,7 +62,7 @@ def approx_top_message_shapes(spark: SparkSession, tables_dir: str) -> DataFrame
     shaped = messages(spark, tables_dir).select(message_shape(F.col("message")).alias("shape"))
     hashed = shaped.select("shape", F.xxhash64("shape").alias("_h"))
     counts = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
+    total = messages(spark, tables_dir).count()
     candidates = counts.filter(F.col("_n") >= F.lit(total * SHAPE_CANDIDATE_SHARE)).select("_h")
     heavy = hashed.join(F.broadcast(candidates), "_h")
     exact = heavy.groupBy("shape").agg(F.count(F.lit(1)).alias("n_est"))

@@ -125,7 +125,7 @@ def script_counter_destinations(spark: SparkSession, tables_dir: str) -> DataFra
     df = msg.messages(spark, tables_dir).select(
         "seq", "received_ts", F.coalesce(F.col("message"), F.lit("")).alias("text")
     )
-    numbered = with_ordinal(df, ARRIVAL_ORDER)
+    numbered = with_ordinal(df, ARRIVAL_ORDER, F.unix_seconds("received_ts"))
     dests = F.array(F.lit("formatted"), F.lit("raw"))
     prepared = numbered.select(
         F.explode(dests).alias("destination"),

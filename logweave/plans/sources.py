@@ -52,12 +52,16 @@ def frames_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_frames(read_table(spark, tables_dir, "raw_frames"))
 
 
+# The latest second that a timestamp, held in microseconds, can express.
+LAST_SECOND = (2**63 - 1) // 1_000_000
+
+
 def project_documents(docs: DataFrame) -> DataFrame:
     """Exported documents on the message schema; absent fields read as ''."""
-    digits = F.col("DATE").rlike(r"^[0-9]{1,12}\z")
+    seconds = F.when(F.col("DATE").rlike(r"^[0-9]+\z"), F.col("DATE").try_cast("bigint"))
     return docs.select(
         "doc_id",
-        F.when(digits, F.timestamp_seconds(F.col("DATE").cast("bigint"))).alias("ts"),
+        F.when(seconds <= LAST_SECOND, F.timestamp_seconds(seconds)).alias("ts"),
         *[F.coalesce(F.col(src), F.lit("")).alias(dst) for src, dst in
           [("HOST", "host"), ("SOURCE", "source"), ("PROGRAM", "program"), ("MESSAGE", "message")]],
     )
@@ -192,7 +196,9 @@ def heartbeat_ticks(spans: DataFrame, period_s: int = HEARTBEAT_PERIOD_S) -> Dat
         "host", "first", "_n",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / F.lit(TICKS_PER_CHUNK)).cast("bigint"))).alias("_c"),
     )
-    ks = chunks.select(
+    # Spread by an explicit count: few spans would otherwise stay in one task, with all their ticks.
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ks = chunks.repartition(tasks, "host", "_c").select(
         "host", "first",
         F.explode(
             F.sequence(

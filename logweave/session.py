@@ -53,32 +53,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, used for explicit range partitioning."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut.
 
-
-def materialize_bucketed(df: DataFrame, purpose: str, bucket_col: str, sort_cols: list[str], buckets: int) -> DataFrame:
-    """Write ``df`` as a table bucketed and sorted on ``bucket_col`` and read it back.
-
-    Spark knows the hash partitioning of a bucketed table, so a later window or
-    aggregation keyed on ``bucket_col`` runs without another shuffle. When the
-    rows of one bucket value come from one task (as after a range shuffle on
-    that value), the write needs no shuffle either. The table is registered
-    under a unique name in the session's own in-memory catalog, with its files
-    in the shared scratch folder; with a shared metastore the plain written
-    table is used instead.
+    For loops that build on their own last result. Spark's cleaner removes the
+    files with the DataFrame where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
-        # Never register scratch tables in a shared metastore; a plain written
-        # table gives the same rows, and a later per-bucket step shuffles.
-        return materialize(df, purpose)
-    name = f"logweave_scratch_{purpose}_{uuid.uuid4().hex}"
-    (
-        df.write.bucketBy(buckets, bucket_col)
-        .sortBy(*sort_cols)
-        .option("path", scratch_path(spark, purpose))
-        .saveAsTable(name)
-    )
-    return spark.table(name)
+    context = df.sparkSession.sparkContext
+    root = scratch_root(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()

@@ -43,5 +43,5 @@ def write_ordered_lines(df: DataFrame, order: str, column: str, path: str) -> No
 
 
 def write_documents(df: DataFrame, key: str, body: str, path: str) -> None:
-    """One document per key, in a folder per key value (feeds per host, bulk bodies per batch)."""
+    """One document per key, in a folder per key value (feeds per host)."""
     df.select(key, F.col(body).alias("value")).write.mode("overwrite").partitionBy(key).text(path)

@@ -24,10 +24,10 @@ def _as_messages(lines: DataFrame, source: str) -> DataFrame:
 
 def read_landed_lines(spark: SparkSession, folder: str, source: str = "landed") -> DataFrame:
     """Every non-empty line of the text files in ``folder`` as a message."""
-    return _as_messages(spark.read.text(folder), source)
+    return _as_messages(spark.read.text(folder, lineSep="\n"), source)
 
 
 def stream_landed_lines(spark: SparkSession, folder: str, source: str = "landed", files_per_batch: int = 1) -> DataFrame:
     """The same, as a stream of newly landed files."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
     return _as_messages(lines, source)

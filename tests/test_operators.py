@@ -77,7 +77,7 @@ def test_cycle_and_undefined_patterns_fail_at_compile_time():
 
 def test_capture_groups_in_literal_text_are_counted():
     compiled = grok.compile_pattern("(a|b)(?:c)(?<n>d)[(]%{NUMBER:n}", TEST_PATTERNS)
-    assert compiled.captures == [("n", 3)]
+    assert [c[:2] for c in compiled.captures] == [("n", 3)]
 
 
 def test_pattern_directory_later_file_wins(spark):
@@ -151,7 +151,7 @@ def test_ordinal_with_hot_key_matches_sort(spark):
     rng = random.Random(3)
     rows = [(("hot" if rng.random() < 0.4 else f"k{rng.randint(0, 30)}"), rng.randint(0, 500), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "key string, t int, seq int")
-    got = {(r.key, r.seq): r.ordinal for r in with_ordinal(df, ["t", "seq"], keys=["key"], num_partitions=7).collect()}
+    got = {(r.key, r.seq): r.ordinal for r in with_ordinal(df, ["t", "seq"], F.floor(F.col("t") / 3), keys=["key"]).collect()}
     expected = {}
     for key in {r[0] for r in rows}:
         for i, r in enumerate(sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))):
@@ -175,7 +175,7 @@ def test_state_reads_with_hot_key_over_many_partitions(spark):
         ops.append((seq, T0 + datetime.timedelta(seconds=rng.randint(0, 300)), k, v))
     ops += ops[:50]  # replayed operations repeat whole rows
     df = spark.createDataFrame(ops, SCHEMAS["state_ops"])
-    got = sorted((r.seq, r.value) for r in state.answer_reads(df, num_partitions=9).collect())
+    got = sorted((r.seq, r.value) for r in state.answer_reads(df, stretch_s=40).collect())
     ordered = sorted(ops, key=lambda o: (o[1], o[0]))
     expected = []
     for seq, ts, k, v in ops:
