@@ -1,20 +1,11 @@
-"""Connected components of a link table, and saved intermediate results."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import scratch_root
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that lost executors cost no recomputation."""
-    context = df.sparkSession.sparkContext
-    root = scratch_root(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return df.checkpoint()
+from logweave.session import checkpointed
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -26,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     node is aggregated before the shuffle, so a node with very many links is no
     single task's work. An empty table gives an empty result.
     """
-    links = saved(_ordered(links.select("a", "b")).distinct())
+    links = checkpointed(_ordered(links.select("a", "b")).distinct())
     state = _state(links)
     while True:
         both = links.union(links.select("b", "a"))
@@ -36,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
         links = _ordered(
             links.join(low, "a").select("b", "least").union(low.select("a", "least"))
         ).distinct()
-        links = saved(links)
+        links = checkpointed(links)
         if state == (state := _state(links)):
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
-    byte_bpe, decontamination, permutation_index, quality, secrets, sentence_spans, simhash, toxicity,
+    byte_bpe, decontamination, permutation_index, quality, secrets, sentence_spans, simhash, suffix_dedup, toxicity,
 )
 
 
@@ -36,6 +36,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.token_digests(_table(spark, folder, "documents"), ranks_file())
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings that a document before it holds."""
+    return suffix_dedup.repeat_report(_table(spark, folder, "documents"))
+
+
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return permutation_index.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

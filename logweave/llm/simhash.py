@@ -33,7 +33,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.components import components, saved
+from logweave.llm.components import components
+from logweave.session import checkpointed
 
 #: Reference fingerprints: hashes of the numbers 0 to 15.
 PIVOTS = [xxhash.xxh64_intdigest(bytes([i])) for i in range(16)]
@@ -106,7 +107,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     least = listed.groupBy("key").agg(
         F.min(F.struct("value", "whole")).alias("first"), F.count("*").alias("n")
     ).where("n > 1").select("key", F.col("first.value").alias("fvalue"), F.col("first.whole").alias("fwhole"))
-    listed = saved(
+    listed = checkpointed(
         listed.join(least, "key").select("key", "value", "whole", "fvalue", near("", "f").alias("by_first"))
     )
     # Members near the first one are linked through it; only pairs with another member remain.
@@ -119,7 +120,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (smallest linked ``doc_id``)."""
-    prints = saved(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    prints = checkpointed(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
     by_print = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(near_fingerprints(by_print, max_bits))
     rooted = by_print.join(roots, F.col("fingerprint") == F.col("node"), "left").select(

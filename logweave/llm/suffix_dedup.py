@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.session import materialize
+
 #: Bytes that must repeat.
 LENGTH = 50
 
@@ -173,7 +175,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared"))
     cut = docs.join(wanted, "doc_id").select("doc_id", F.explode(pieces_of("text", "shared")).alias("p"))
-    found = cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id"))
+    # Read several times below, and dear to make.
+    found = materialize(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
 
     distinct = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
     many = distinct.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key")
