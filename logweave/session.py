@@ -45,11 +45,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     Used where one intermediate result feeds two branches that must agree
     row for row (for example range-partition numbers): the written table cuts
     the lineage, so a recomputation can never re-sample different bounds, and
-    it survives executor loss.
+    it survives executor loss. The files are deleted when the driver's JVM ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 
