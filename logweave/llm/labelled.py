@@ -1,4 +1,4 @@
-"""Held-out documents, and a bounded sample of labelled ones to train text classifiers on."""
+"""Free column names, held-out documents, and a bounded sample of labelled ones to train text classifiers on."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents, by a checksum of their id, that no classifier learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

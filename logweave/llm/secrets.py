@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.labelled import unused_name
+
 _KEY = r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 
@@ -98,9 +100,9 @@ def _random_looking(text: Column) -> Column:
     return F.when(allowed, False).otherwise(window_entropy(text) >= threshold)
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``base_spans`` and ``entropy_spans``: arrays of ``start``, ``end``, ``kind`` and ``match``."""
-    text = F.coalesce("text", F.lit(""))
+def secret_spans(text: Column) -> tuple[Column, Column]:
+    """Spans of the patterns, and of random-looking strings: arrays of ``start``, ``end``, ``kind`` and ``match``."""
+    text = F.coalesce(text, F.lit(""))
     base = []
     for kind, pattern, whole in PATTERNS:
         found = _located(text, kind, pattern)
@@ -108,7 +110,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
     random = F.filter(_located(text, "entropy", _CANDIDATE), lambda x: _random_looking(x["match"]))
     rank = lambda kind: F.coalesce(*(F.when(kind == k, i) for i, (k, _, _) in enumerate(PATTERNS)))
     by_start = lambda x, y: F.when(x["start"] != y["start"], x["start"] - y["start"]).otherwise(rank(x["kind"]) - rank(y["kind"]))
-    return docs.withColumns({"base_spans": F.array_sort(F.concat(*base), by_start), "entropy_spans": random})
+    return F.array_sort(F.concat(*base), by_start), random
 
 
 def spans_text(spans: Column) -> Column:
@@ -118,7 +120,8 @@ def spans_text(spans: Column) -> Column:
 
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: matches of each pattern, the digest of their spans, and all spans as text."""
-    found = with_spans(docs.select("doc_id", "text"))
+    base, random = secret_spans(F.col("text"))
+    found = docs.select("doc_id", base.alias("base_spans"), random.alias("entropy_spans"))
     of = lambda kind: F.size(F.filter("base_spans", lambda x: x["kind"] == kind)).cast("long")
     order = lambda x, y: F.when(x["start"] != y["start"], x["start"] - y["start"]).otherwise(
         F.when(x["kind"] == "entropy", 1).when(y["kind"] == "entropy", -1).otherwise(0)
@@ -134,7 +137,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
 def without_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every span that holds a secret replaced by ``mask``, and ``n_chars`` brought up to date."""
     text = F.coalesce("text", F.lit(""))
-    found = with_spans(docs).withColumn("spans", F.array_sort(F.concat("base_spans", "entropy_spans")))
+    spans = unused_name(docs, "spans")
+    found = docs.withColumn(spans, F.array_sort(F.concat(*secret_spans(F.col("text")))))
 
     def cut(state: Column, x: Column) -> Column:
         # Overlapping spans give one mask.
@@ -142,8 +146,8 @@ def without_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         new = F.when(x["start"] >= state["at"], F.concat(state["kept"], gap, F.lit(mask))).otherwise(state["kept"])
         return F.struct(F.greatest(x["end"], state["at"]).alias("at"), new.alias("kept"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")), cut, lambda s: F.concat(s["kept"], F.substr(text, s["at"] + 1)))
-    changed = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
+    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")), cut, lambda s: F.concat(s["kept"], F.substr(text, s["at"] + 1)))
+    changed = found.withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+        changed = changed.withColumn("n_chars", F.when(F.size(spans) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+    return changed.drop(spans)

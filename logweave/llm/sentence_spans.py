@@ -60,17 +60,20 @@ def without_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """``docs`` with the kept ``text``, and with ``n_sentences``, ``n_removed`` sentences and ``n_spans`` removed stretches."""
     by_doc = repeated_runs(docs, span).groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("start")).alias("starts"))
     marked = by_doc.select("of", _removed(F.col("starts"), span).alias("gone"))
-    joined = docs.join(marked, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    said = sentences(F.col("text"))
-    found = joined.withColumn("said", said).withColumn("pieces", F.coalesce(F.greatest(F.size("said"), F.lit(0)), F.lit(0)))
+    whole = docs.select(F.struct("*").alias("doc"))
+    joined = whole.join(marked, F.col("doc.doc_id").eqNullSafe(F.col("of")), "left")
+    found = joined.withColumn("said", F.coalesce(sentences(F.col("doc.text")), F.array().cast("array<string>")))
+    found = found.withColumn("pieces", F.size("said"))
     # What is kept lies between the stretches.
     edges = F.concat(F.array(F.struct(F.lit(0).alias("from"), F.lit(0).alias("to"))), F.col("gone"))
     following = F.concat(F.transform("gone", lambda x: x["from"]), F.array(F.col("pieces")))
     kept = F.zip_with(edges, following, lambda x, until: F.array_join(F.slice("said", x["to"] + 1, F.greatest(until - x["to"], F.lit(0))), ""))
     removed = F.aggregate("gone", F.lit(0), lambda n, x: n + F.least(x["to"], F.col("pieces")) - x["from"])
-    return found.select(
-        *(F.when(F.col("gone").isNotNull(), F.array_join(kept, "")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.col("pieces").cast("long").alias("n_sentences"),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_spans"),
-    )
+    made = {
+        "text": F.when(F.col("gone").isNotNull(), F.array_join(kept, "")).otherwise(F.col("doc.text")),
+        "n_sentences": F.col("pieces").cast("long"),
+        "n_removed": F.coalesce(removed, F.lit(0)).cast("long"),
+        "n_spans": F.coalesce(F.size("gone"), F.lit(0)).cast("long"),
+    }
+    others = [F.col("doc")[c].alias(c) for c in docs.columns if c not in made]
+    return found.select(*others, *(value.alias(name) for name, value in made.items()))

@@ -32,7 +32,7 @@ from logweave.session import materialize
 #: Bytes that must repeat.
 LENGTH = 50
 
-_HASHED = 16  # bytes in each short string
+_HASHED = 16  # bytes in each short string, a multiple of 8
 _CHUNK = 1_000_000  # bytes sorted together, unless a single key has more
 _MANY = 20_000  # stretches of a key beyond which its strings are grouped one by one
 
@@ -43,10 +43,10 @@ def stretches(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     if n < 1:
         return np.zeros(1, np.int64), np.zeros(0, np.int64)
     words = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
-    least = words[: len(data) - _HASHED + 1] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    least ^= least >> np.uint64(29)
-    least *= np.uint64(0xBF58476D1CE4E5B9)
-    least ^= least >> np.uint64(32)
+    least = np.zeros(len(data) - _HASHED + 1, np.uint64)
+    for at in range(0, _HASHED, 8):
+        least = (least ^ words[at : at + len(least)]) * np.uint64(0x9E3779B97F4A7C15)
+        least ^= least >> np.uint64(32)
     covered, wanted = 1, length - _HASHED + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
@@ -124,9 +124,18 @@ def _sorted_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     """Sorts chunks of whole keys from batches in key order."""
 
     def results(table: pa.Table) -> pa.RecordBatch:
-        found = earlier_strings(table["piece"].to_pylist(), table["owner"].to_numpy(), length)
+        keys = table["key"].to_numpy()
+        same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+        # The only stretch of its key has nothing to be compared with.
+        compared = np.flatnonzero(same[1:] | same[:-1])
+        earlier: list[list[dict]] = [[]] * len(keys)
+        if len(compared):
+            some = table.take(compared)
+            found = earlier_strings(some["piece"].to_pylist(), some["owner"].to_numpy(), length)
+            for i, strings in zip(compared.tolist(), found):
+                earlier[i] = _ranges(strings) if strings.any() else []
         columns = [table[c].combine_chunks() for c in ("key", "id", "owner")]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([_ranges(x) for x in found], _RANGES)], ["key", "id", "owner", "earlier"])
+        return pa.RecordBatch.from_arrays([*columns, pa.array(earlier, _RANGES)], ["key", "id", "owner", "earlier"])
 
     waiting: list[pa.RecordBatch] = []
     size = 0
@@ -163,13 +172,18 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     @F.arrow_udf("array<struct<key:long,start:int,piece:binary>>")
     def pieces_of(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        found = []
+        keys, starts, pieces, ends = [], [], [], [0]
         for text, wanted in zip(texts, shared):
             data = (text.as_py() or "").encode()
-            starts, keys = stretches(data, length)
-            chosen = np.flatnonzero(np.isin(keys, wanted.values.to_numpy())).tolist()
-            found.append([{"key": int(keys[i]), "start": int(starts[i]), "piece": data[starts[i] : starts[i + 1] + length - 1]} for i in chosen])
-        return pa.array(found, pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())])))
+            at, key = stretches(data, length)
+            chosen = np.flatnonzero(np.isin(key, wanted.values.to_numpy()))
+            keys.append(key[chosen])
+            starts.append(at[chosen])
+            pieces += [data[i:j] for i, j in zip(at[chosen].tolist(), (at[chosen + 1] + length - 1).tolist())]
+            ends.append(len(pieces))
+        flat = lambda parts, kind: pa.array(np.concatenate([*parts, np.zeros(0, np.int64)]).astype(kind))
+        values = [flat(keys, np.int64), flat(starts, np.int32), pa.array(pieces, pa.binary())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, ["key", "start", "piece"]))
 
     keyed = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.labelled import held_out, training_sample
+from logweave.llm.labelled import held_out, training_sample, unused_name
 
 #: Most labelled documents to train on.
 MAX_LABELS = 6_000
@@ -213,8 +213,8 @@ def _scorer(model: ToxicityModel) -> Scorer:
     return Scorer(model)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, the toxicity of ``text`` from 0 to 1."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+    """``docs`` with the toxicity of ``text``, from 0 to 1, as ``name``."""
     sent = docs.sparkSession.sparkContext.broadcast(model)  # 3 MB, whatever the corpus
 
     @F.arrow_udf("double")
@@ -222,7 +222,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scorer = _scorer(sent.value)
         return pa.array([scorer.score(t.as_py()) for t in texts], pa.float64())
 
-    return docs.withColumn("score", toxicity("text"))
+    return docs.withColumn(name, toxicity("text"))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELS) -> ToxicityModel:
@@ -241,4 +241,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be toxic."""
-    return with_toxicity(docs, train(docs, labels)).where("score < 0.5").select(docs.columns)
+    score = unused_name(docs, "score")
+    return with_toxicity(docs, train(docs, labels), score).where(F.col(score) < 0.5).drop(score)
