@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.session import materialize
+
 #: Consecutive sentences that must repeat.
 SPAN = 3
 
@@ -39,6 +41,8 @@ def repeated_runs(docs: DataFrame, span: int = SPAN) -> DataFrame:
     )
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "start")
     first = runs.groupBy("hash", "check").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written, the repeated runs meet the others in a join that Spark can split where a run is common.
+    first = materialize(first, "repeated-runs")
     return runs.join(first, ["hash", "check"]).where(order != F.col("first")).select("doc_id", "start")
 
 

@@ -10,8 +10,8 @@ The sort is spread over the cluster by content. Each string of ``length`` bytes
 has a key, the least hash of the short strings in it, and neighbouring strings
 mostly share theirs: such a stretch is kept together. Equal strings have equal
 keys, so each key is sorted on its own. Before that, keys found in one document
-only are discarded, and equal stretches become one. Should one key still have
-very many different stretches, their strings are grouped one by one instead.
+only are discarded, and equal stretches become one. The strings of keys
+that are very common are grouped one by one instead.
 
 Texts are compared as UTF-8, and matches never cross documents. Defined results:
 null texts are empty; repeated rows of one ``doc_id`` are one document and get
@@ -34,7 +34,7 @@ LENGTH = 50
 
 _HASHED = 16  # bytes in each short string, a multiple of 8
 _CHUNK = 1_000_000  # bytes sorted together, unless a single key has more
-_MANY = 20_000  # stretches of a key beyond which its strings are grouped one by one
+_MANY = 20_000  # uses of a key beyond which its strings are grouped one by one
 
 
 def stretches(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -186,14 +186,15 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, ["key", "start", "piece"]))
 
     keyed = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Written, these keys meet the documents in a join that Spark can split where a key is common.
+    shared = materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
     wanted = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared"))
     cut = docs.join(wanted, "doc_id").select("doc_id", F.explode(pieces_of("text", "shared")).alias("p"))
     # Read several times below, and dear to make.
     found = materialize(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
 
     distinct = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
-    many = distinct.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key")
+    many = found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key")
     few = distinct.join(many, "key", "left_anti").select("key", "id", "owner", "piece").repartition("key").sortWithinPartitions("key")
     result = "key long, id long, owner long, earlier array<struct<from:int,to:int>>"
     by_sort = few.mapInArrow(lambda batches: _sorted_keys(batches, length), result)
