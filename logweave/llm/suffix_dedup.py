@@ -194,7 +194,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = materialize(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
 
     distinct = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
-    many = found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key")
+    # Written, so that Spark knows their number and broadcasts them if they are few.
+    many = materialize(found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
     few = distinct.join(many, "key", "left_anti").select("key", "id", "owner", "piece").repartition("key").sortWithinPartitions("key")
     result = "key long, id long, owner long, earlier array<struct<from:int,to:int>>"
     by_sort = few.mapInArrow(lambda batches: _sorted_keys(batches, length), result)
@@ -213,7 +214,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     moved = places.select("doc_id", "start", repeated).select(
         "doc_id", F.struct((F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to")).alias("place")
     )
-    return moved.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return materialize(moved.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "repeated-places")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
