@@ -54,7 +54,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(_CLEAN_SHUFFLES, None)
     spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        df.select("*").write.mode("errorifexists").parquet(path, compression="zstd")
     finally:
         spark.conf.unset(_CLEAN_SHUFFLES) if before is None else spark.conf.set(_CLEAN_SHUFFLES, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
