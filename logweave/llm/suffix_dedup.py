@@ -193,7 +193,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Read several times below, and dear to make.
     found = materialize(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
 
-    distinct = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
+    distinct = materialize(found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece")), "distinct-stretches")
     # Written, so that Spark knows their number and broadcasts them if they are few.
     many = materialize(found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
     few = distinct.join(many, "key", "left_anti").select("key", "id", "owner", "piece").repartition("key").sortWithinPartitions("key")
