@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,16 +42,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/logweave/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    Used where one intermediate result feeds two branches that must agree
-    row for row (for example range-partition numbers): the written table cuts
-    the lineage, so a recomputation can never re-sample different bounds, and
-    it survives executor loss. The files are deleted when the driver's JVM ends.
-    """
+def _write(df: DataFrame, path: str):
+    """Write one intermediate table; returns its folder and file system."""
     spark = df.sparkSession
-    path = scratch_path(spark, purpose)
     # With the result written, nothing needs the shuffle files behind it any more.
     before = spark.conf.get(_CLEAN_SHUFFLES, None)
     spark.conf.set(_CLEAN_SHUFFLES, "true")
@@ -58,8 +53,36 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.unset(_CLEAN_SHUFFLES) if before is None else spark.conf.set(_CLEAN_SHUFFLES, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    The written table cuts the lineage and survives executor loss. Its files are
+    deleted when the driver's JVM ends.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    folder, files = _write(df, path)
+    files.deleteOnExit(folder)
+    return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Like ``materialize``, for tables that are not needed after the block: they are deleted at its end."""
+    made = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_path(spark, purpose)
+        made.append(_write(df, path))
+        return spark.read.parquet(path)
+
+    try:
+        yield keep
+    finally:
+        for folder, files in made:
+            files.delete(folder, True)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
