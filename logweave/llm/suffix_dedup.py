@@ -20,14 +20,14 @@ the same result; rows without an id stay whole and are not compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import materialize
+from logweave.session import materialize, temporary_tables
 
 #: Bytes that must repeat.
 LENGTH = 50
@@ -163,6 +163,11 @@ def _sorted_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``places``: ranges of places whose strings also start in a document with a smaller id."""
+    with temporary_tables(docs.sparkSession) as keep:
+        return materialize(_repeated_ranges(docs, length, keep), "repeated-places")
+
+
+def _repeated_ranges(docs: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def keys_of(texts: pa.Array) -> pa.Array:
@@ -187,15 +192,15 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     keyed = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
     # Written, these keys meet the documents in a join that Spark can split where a key is common.
-    shared = materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
+    shared = keep(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
     wanted = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared"))
     cut = docs.join(wanted, "doc_id").select("doc_id", F.explode(pieces_of("text", "shared")).alias("p"))
     # Read several times below, and dear to make.
-    found = materialize(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
+    found = keep(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
 
-    distinct = materialize(found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece")), "distinct-stretches")
+    distinct = keep(found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece")), "distinct-stretches")
     # Written, so that Spark knows their number and broadcasts them if they are few.
-    many = materialize(found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
+    many = keep(found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
     few = distinct.join(many, "key", "left_anti").select("key", "id", "owner", "piece").repartition("key").sortWithinPartitions("key")
     result = "key long, id long, owner long, earlier array<struct<from:int,to:int>>"
     by_sort = few.mapInArrow(lambda batches: _sorted_keys(batches, length), result)
@@ -214,7 +219,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     moved = places.select("doc_id", "start", repeated).select(
         "doc_id", F.struct((F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to")).alias("place")
     )
-    return materialize(moved.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "repeated-places")
+    return moved.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
