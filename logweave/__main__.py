@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from logweave.plans import delivery, exports, messages, parsing, reports, scripts, sources
+from logweave.plans import delivery, exports, history, messages, parsing, reports, scripts, sources
 
-JOB_MODULES = [parsing, messages, delivery, sources, reports, scripts]
+JOB_MODULES = [parsing, messages, delivery, sources, reports, history, scripts]
 
 
 def _jobs() -> dict:

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import logging
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -473,6 +473,13 @@ class RuleSet:
         ruleset.validate(grok_rules.sparkSession)
         return ruleset
 
+    def with_key_prefix(self, prefix: str) -> "RuleSet":
+        """The same rules with ``prefix`` before every capture's key."""
+        return RuleSet([
+            replace(r, pattern=replace(r.pattern, captures=[(capture_key(prefix + k, None), *rest) for k, *rest in r.pattern.captures]))
+            for r in self.rules
+        ])
+
     def validate(self, spark: SparkSession) -> None:
         """Compile every regex in the JVM once, before any row is read."""
         if not self.rules:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logweave.plans import delivery, messages, parsing, sources
+from logweave.plans import delivery, history, messages, parsing, sources
 from logweave.sinks import writers
 
 
@@ -83,3 +83,13 @@ def export_frames_ingest(spark: SparkSession, tables_dir: str, out: str) -> None
 def export_documents(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write exported documents projected onto the message schema."""
     writers.write_table(sources.document_ingest(spark, tables_dir), out, mode="overwrite")
+
+
+def export_message_archive(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Add the messages to an archive by day of arrival; loading the same messages again changes nothing."""
+    history.load_archive(history.message_archive(spark, tables_dir), out)
+
+
+def export_reparsed_archive(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Archived documents enriched by today's rules, as a table."""
+    writers.write_table(history.archive_reparse(spark, tables_dir), out, mode="overwrite")

@@ -125,13 +125,14 @@ def unmatched_lines_by_program(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def http_fields_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request rows from access-log lines (edge rule 30)."""
+def http_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed request rows from access-log lines (edge rule 30), with their time of arrival."""
     parsed = parsed_messages(spark, tables_dir).filter(F.col("rule_order") == 30)
     cap = F.col("captures")
     request = F.split(F.try_element_at(cap, F.lit("request")), " ")
     return parsed.select(
         "seq",
+        "received_ts",
         "host",
         F.try_element_at(cap, F.lit("client.ip")).alias("client_ip"),
         F.try_element_at(request, F.lit(1)).alias("method"),
@@ -142,6 +143,11 @@ def http_fields_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def http_fields_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed request rows from access-log lines."""
+    return http_requests(spark, tables_dir).drop("received_ts")
+
+
 def auth_failures_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed password logins per client address (edge rule 20)."""
     parsed = parsed_messages(spark, tables_dir).filter(F.col("rule_order") == 20)

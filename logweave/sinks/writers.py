@@ -45,3 +45,9 @@ def write_ordered_lines(df: DataFrame, order: str, column: str, path: str) -> No
 def write_documents(df: DataFrame, key: str, body: str, path: str) -> None:
     """One document per key, in a folder per key value (feeds per host)."""
     df.select(key, F.col(body).alias("value")).write.mode("overwrite").partitionBy(key).text(path)
+
+
+def write_days(df: DataFrame, path: str) -> None:
+    """One folder per ``day``, in files of even size; days that the rows do not name stay as they are."""
+    even = df.hint("rebalance", "day")
+    even.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
