@@ -163,11 +163,27 @@ def _sorted_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``places``: ranges of places whose strings also start in a document with a smaller id."""
-    with temporary_tables(docs.sparkSession) as keep:
-        return materialize(_repeated_ranges(docs, length, keep), "repeated-places")
-
-
-def _repeated_ranges(docs: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    spark = docs.sparkSession
+    # Each block deletes its tables as soon as the next step has what it needs of them.
+    with temporary_tables(spark) as keep:
+        with temporary_tables(spark) as keep_distinct:
+            with temporary_tables(spark) as keep_stretches:
+                found = keep_stretches(_shared_stretches(docs, length, keep_stretches), "stretches")
+                first = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
+                distinct = keep_distinct(first, "distinct-stretches")
+                places = keep(found.select("doc_id", "key", "id", "start", F.octet_length("piece").alias("size")), "places")
+            earlier = keep(_earlier_ranges(distinct, places, length, keep_distinct), "earlier-strings")
+        # Beyond the first document that holds a stretch, all of it is a repetition.
+        whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("size") - length + 1).alias("to")))
+        repeated = F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("earlier"))).alias("r")
+        moved = places.join(earlier, ["key", "id"]).select("doc_id", "start", repeated).select(
+            "doc_id", F.struct((F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to")).alias("place")
+        )
+        return materialize(moved.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "repeated-places")
+
+
+def _shared_stretches(docs: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The stretches of each document whose ``key`` occurs in another one too; equal ``piece``s have one ``id``."""
 
     @F.arrow_udf("array<long>")
     def keys_of(texts: pa.Array) -> pa.Array:
@@ -190,17 +206,19 @@ def _repeated_ranges(docs: DataFrame, length: int, keep: Callable[[DataFrame, st
         values = [flat(keys, np.int64), flat(starts, np.int32), pa.array(pieces, pa.binary())]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, ["key", "start", "piece"]))
 
-    keyed = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
-    # Written, these keys meet the documents in a join that Spark can split where a key is common.
-    shared = keep(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
-    wanted = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared"))
+    with temporary_tables(docs.sparkSession) as keep_keys:
+        keyed = keep_keys(docs.select("doc_id", keys_of("text").alias("keys")), "keys").select("doc_id", F.explode("keys").alias("key"))
+        # Written, these keys meet the documents in a join that Spark can split where a key is common.
+        shared = keep_keys(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
+        wanted = keep(keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared")), "wanted-keys")
     cut = docs.join(wanted, "doc_id").select("doc_id", F.explode(pieces_of("text", "shared")).alias("p"))
-    # Read several times below, and dear to make.
-    found = keep(cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id")), "stretches")
+    return cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id"))
+
 
-    distinct = keep(found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece")), "distinct-stretches")
+def _earlier_ranges(distinct: DataFrame, places: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Per distinct stretch: the ranges in it whose strings also occur in a stretch of a smaller ``owner``."""
     # Written, so that Spark knows their number and broadcasts them if they are few.
-    many = keep(found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
+    many = keep(places.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
     few = distinct.join(many, "key", "left_anti").select("key", "id", "owner", "piece").repartition("key").sortWithinPartitions("key")
     result = "key long, id long, owner long, earlier array<struct<from:int,to:int>>"
     by_sort = few.mapInArrow(lambda batches: _sorted_keys(batches, length), result)
@@ -211,15 +229,7 @@ def _repeated_ranges(docs: DataFrame, length: int, keep: Callable[[DataFrame, st
     first = strings.groupBy("string").agg(F.min("owner").alias("first"))
     one = F.when(F.col("first") < F.col("owner"), F.struct(F.col("at").alias("from"), (F.col("at") + 1).alias("to")))
     by_string = strings.join(first, "string").groupBy("key", "id", "owner").agg(F.collect_list(one).alias("earlier"))
-
-    # Beyond the first document that holds a stretch, all of it is a repetition.
-    whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("size") - length + 1).alias("to")))
-    places = found.select("doc_id", "key", "id", "start", F.octet_length("piece").alias("size")).join(by_sort.union(by_string), ["key", "id"])
-    repeated = F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("earlier"))).alias("r")
-    moved = places.select("doc_id", "start", repeated).select(
-        "doc_id", F.struct((F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to")).alias("place")
-    )
-    return moved.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return by_sort.union(by_string)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
