@@ -1,11 +1,12 @@
 """Approximate nearest neighbours with a permutation index.
 
-A bounded sample of vectors serves as pivots. The index keeps for every vector
-the order of the pivots from nearest to farthest. A search posts the vectors of
+Vectors that lie far apart, out of a bounded sample, serve as pivots. The index keeps
+for every vector the order of the pivots from nearest to farthest. A search posts the vectors of
 a block in inverted files, one for each pivot among a vector's ``POSTED``
 nearest; a query takes those that share a near pivot with it, ranks them by the
 footrule distance between the two orders, and reranks the best ``1 / RERANKED``
-of the block by exact cosine.
+of the block by exact cosine. Near copies have almost the same order, which says
+little about which of them is nearer, so all rows that close are reranked.
 
 The stated queries meet all rows in blocks of bounded size on either side, so
 that no task grows with the table, whatever the vectors look like.
@@ -26,6 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS, POSTED, RERANKED = 128, 16, 16
+#: Vectors from which the pivots are chosen.
+SAMPLE = 2048
+#: Orders of n pivots are almost the same up to a footrule distance of n * n / ALIKE; unrelated ones are some n * n / 3 apart.
+ALIKE = 32
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 2048
 
 
@@ -45,10 +50,21 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """At most ``count`` different vectors, by a hash of their components."""
-    sample = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(count)
+    """At most ``count`` different vectors: out of a sample by hash, each the farthest from those before it.
+
+    A plain sample would hold many near copies where the table does, and their order among each other is noise.
+    """
+    sample = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(SAMPLE)
     rows = [r.embedding for r in sample.collect()]
-    return _unit(np.array(rows)) if rows else np.zeros((0, 1))
+    if not rows:
+        return np.zeros((0, 1))
+    known = _unit(np.array(rows))
+    chosen, nearest_chosen = [0], known @ known[0]
+    while len(chosen) < min(count, len(known)):
+        nearest_chosen[chosen[-1]] = np.inf
+        chosen.append(int(np.argmin(nearest_chosen)))
+        nearest_chosen = np.maximum(nearest_chosen, known @ known[chosen[-1]])
+    return known[chosen]
 
 
 def with_permutation(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -87,7 +103,9 @@ def _search_block(queries: pd.DataFrame, rows: pd.DataFrame, neighbours: int) ->
         if len(found) > most:
             footrule = np.abs(places[found] - place.astype(np.int16)).sum(1, dtype=np.int64)
             # Of equally distant rows, those with smaller ids come first.
-            found = found[np.argpartition(footrule * len(rows) + found, most)[:most]]
+            taken = footrule * ALIKE <= len(place) ** 2
+            taken[np.argpartition(footrule * len(rows) + found, most)[:most]] = True
+            found = found[taken]
         score = vectors[found] @ query
         for k in np.lexsort((ids[found], -score))[:neighbours]:
             yield int(query_id), int(ids[found[k]]), float(score[k])
