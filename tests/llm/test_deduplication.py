@@ -106,6 +106,16 @@ def test_repeated_sentences_are_removed_after_their_first_use(spark):
     assert found == {1: (texts[1], 0), 2: ("X. Y!", 3), 3: (None, 0), 4: ("", 0), 5: ("Hi.", 0), 6: ("", 1), 7: ("I. ", 6), 8: (texts[8], 0)}
 
 
+def test_a_long_passage_of_few_sentences_is_removed_in_any_context(spark):
+    one, two = (" ".join(f"{word}{i}" for i in range(25)) + "." for word in ("stone", "river"))
+    texts = {
+        1: f"Before. {one} {two} After.", 2: f"Other. {one} {two} Else.", 3: f"{one} {two}", 4: f"No mark {one} {two} End.",
+        5: f"{two}", 6: "Short one. Before. Not this.", 7: "Else. Before. Short one.",
+    }
+    found = {r.doc_id: r.text for r in sentence_spans.without_repeated_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {1: texts[1], 2: "Other. Else.", 3: "", 4: f"No mark {one} End.", 5: "", 6: texts[6], 7: texts[7]}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for job in (simhash.near_duplicates, simhash.without_near_duplicates, suffix_dedup.repeat_report, sentence_spans.without_repeated_spans):
