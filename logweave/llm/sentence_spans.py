@@ -25,6 +25,7 @@ SPAN = 3
 MIN_WORDS = 15
 
 _SENTENCE = r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+"
+_SPACE = " \t\n\x0b\f\r"
 
 
 def sentences(text: Column) -> Column:
@@ -34,7 +35,7 @@ def sentences(text: Column) -> Column:
 
 def repeated_runs(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """``doc_id``, 0-based ``start`` and ``size`` of every run that occurs earlier, in the corpus or the document."""
-    bare = lambda x: F.trim(x)
+    bare = lambda x: F.btrim(x, F.lit(_SPACE))
     cut = docs.select("doc_id", F.transform(sentences(F.col("text")), bare).alias("said")).where(F.size("said") > 0)
     cut = cut.withColumn("words", F.transform("said", lambda x: F.size(F.split(x, r"\s+"))))
     every = F.sequence(F.lit(0), F.size("said") - 1)

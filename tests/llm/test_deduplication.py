@@ -116,6 +116,12 @@ def test_a_long_passage_of_few_sentences_is_removed_in_any_context(spark):
     assert found == {1: texts[1], 2: "Other. Else.", 3: "", 4: f"No mark {one} End.", 5: "", 6: texts[6], 7: texts[7]}
 
 
+def test_white_space_around_sentences_does_not_count(spark):
+    texts = {1: "A b. C d. E f. Next", 2: "Then.\nA b.\tC d.\n\nE f.\nLast", 3: "E f.\r\n \tA b. C d. E f.\t"}
+    found = {r.doc_id: r.text for r in sentence_spans.without_repeated_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {1: texts[1], 2: "Then.\nLast", 3: "E f.\r\n \t"}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for job in (simhash.near_duplicates, simhash.without_near_duplicates, suffix_dedup.repeat_report, sentence_spans.without_repeated_spans):
