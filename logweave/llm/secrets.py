@@ -38,11 +38,12 @@ _CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 THRESHOLDS = [(r"^[0-9a-fA-F]+$", 3.0), (r"", 3.7)]
 
 #: Candidates of these shapes are no secrets: words and names without digits, numbers and dates,
-#: paths, UUIDs, and placeholders.
+#: paths, UUIDs, and placeholders. A path may end in a longer name if that consists of plain words and numbers;
+#: otherwise it could be a token, as in the address of a web hook.
 ALLOWED = [
     r"^[A-Za-z_=/+-]*$",
     r"^[0-9_=/+-]*$",
-    r"^/?([a-z0-9_-]{1,15}/)+[a-z0-9_-]*$",
+    r"^/?([a-z0-9_-]{1,15}/)+([a-z0-9_-]{0,15}|([a-z]{1,15}|[0-9]{1,8})([_-]+([a-z]{1,15}|[0-9]{1,8}))*)$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)(example|placeholder|changeme|x{6})",
 ]
