@@ -244,9 +244,9 @@ def date_order() -> list[F.Column]:
 
 
 def date_slice(date: str, doc_id: str) -> F.Column:
-    """Slices of the document order: some minutes of dates, or part of the documents without one."""
+    """Slices of the document order: some minutes of dates, or for documents without one the second in which their id was made."""
     undated = F.coalesce(F.col(date), F.lit("")) == ""
-    return F.struct(F.col(date).isNotNull(), F.substring(date, 1, 7), F.when(undated, F.substring(doc_id, 1, 3)))
+    return F.struct(F.col(date).isNotNull(), F.substring(date, 1, 7), F.when(undated, F.substring(doc_id, 1, 8)))
 
 
 def e(name: str) -> F.Column:

@@ -49,3 +49,10 @@ def test_results_do_not_depend_on_shuffle_width(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_documents_without_a_date_are_numbered_in_many_slices(spark):
+    ids = [f"{0x69A00000 + second:08x}{'0' * 16}" for second in range(50)]
+    docs = spark.createDataFrame([(None, i) for i in ids] + [("", i) for i in ids], "DATE string, doc_id string")
+    slices = [r[0] for r in docs.orderBy(*delivery.date_order()).select(delivery.date_slice("DATE", "doc_id")).collect()]
+    assert len(set(slices)) == 100
