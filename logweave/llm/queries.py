@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
-    byte_bpe, decontamination, permutation_index, quality, secrets, sentence_spans, simhash, suffix_dedup, toxicity,
+    byte_bpe, decontamination, packing, permutation_index, quality, secrets, sentence_spans, simhash, suffix_dedup, toxicity, whitening,
 )
 
 
@@ -65,3 +65,13 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark windows in every document."""
     return decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    return packing.packing_report(_table(spark, folder, "documents"), ranks_file())
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every vector."""
+    return whitening.whitening_report(_table(spark, folder, "embeddings"))
