@@ -39,11 +39,12 @@ THRESHOLDS = [(r"^[0-9a-fA-F]+$", 3.0), (r"", 3.7)]
 
 #: Candidates of these shapes are no secrets: words and names without digits, numbers and dates,
 #: paths, UUIDs, and placeholders. A path may end in a longer name if that consists of plain words and numbers;
-#: otherwise it could be a token, as in the address of a web hook.
+#: otherwise it could be a token, as in the address of a web hook. Repeated groups are possessive: then the regex engine
+#: loops over them, while it would call itself for each repetition that it may have to give back.
 ALLOWED = [
     r"^[A-Za-z_=/+-]*$",
     r"^[0-9_=/+-]*$",
-    r"^/?([a-z0-9_-]{1,15}/)+([a-z0-9_-]{0,15}|([a-z]{1,15}|[0-9]{1,8})([_-]+([a-z]{1,15}|[0-9]{1,8}))*)$",
+    r"^/?([a-z0-9_-]{1,15}/)++([a-z0-9_-]{0,15}|([a-z]{1,15}|[0-9]{1,8})([_-]+([a-z]{1,15}|[0-9]{1,8}))*+)$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)(example|placeholder|changeme|x{6})",
 ]
@@ -71,8 +72,21 @@ def _fitting(spans: Column, pattern: str) -> Column:
     return F.filter(spans, lambda x: x["match"].rlike(pattern))
 
 
+def _pieces(text: Column) -> Column:
+    """Overlapping pieces of up to 200 characters, such that every window of ``WINDOW`` lies in one.
+
+    Characters are found by counting from the start, so windows slide over short pieces only.
+    """
+    pattern = rf"(?s)(?=(.{{{WINDOW},200}})).{{1,{201 - WINDOW}}}"
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+
+
 def window_entropy(text: Column) -> Column:
-    """Largest Shannon entropy of any window of ``WINDOW`` characters, in bits per character."""
+    """Largest Shannon entropy of any window of ``WINDOW`` characters, in bits per character; null for shorter texts."""
+    return F.array_max(F.transform(_pieces(text), _piece_entropy))
+
+
+def _piece_entropy(text: Column) -> Column:
     log = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
     char = lambda at: F.substring(text, at, F.lit(1))
     count = lambda at, c: F.lit(WINDOW) - F.char_length(F.replace(F.substring(text, at, F.lit(WINDOW)), c, F.lit("")))
@@ -98,7 +112,7 @@ def _random_looking(text: Column) -> Column:
     for shape in ALLOWED:
         allowed = allowed | text.rlike(shape)
     threshold = F.coalesce(*(F.when(text.rlike(shape), bits) for shape, bits in THRESHOLDS))
-    return F.when(allowed, False).otherwise(window_entropy(text) >= threshold)
+    return F.when(allowed, False).otherwise(F.exists(_pieces(text), lambda piece: _piece_entropy(piece) >= threshold))
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:
