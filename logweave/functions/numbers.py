@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ SIZE_SUFFIXES = {
     "Gi": 1024**3,
 }
 
-_SIZED = r"^([+-]?[0-9]+)(k|M|G|Ki|Mi|Gi)?\z"
+SIZED_TEXT = r"([+-]?[0-9]+)(k|M|G|Ki|Mi|Gi)?"
+_SIZED = rf"^{SIZED_TEXT}\z"
 
 
 def sized_integer(text: Column) -> Column:
@@ -75,14 +78,23 @@ def six_decimals(value: Column, negative: Column) -> Column:
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it; else the expression would multiply."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def float_divide(a_text: Column, b_text: Column) -> Column:
     """``$(// a b)``: both arguments as sized integers, double quotient with six decimals.
 
     Malformed input or a zero divisor gives the text 'NaN'.
     """
-    a, b = sized_integer(a_text), sized_integer(b_text)
-    quotient = F.try_divide(a.cast("double"), b.cast("double"))
-    return F.coalesce(six_decimals(quotient, (a < 0) != (b < 0)), F.lit("NaN"))
+    operands = F.struct(_let(a_text, sized_integer).alias("a"), _let(b_text, sized_integer).alias("b"))
+
+    def divide(x: Column) -> Column:
+        quotient = F.try_divide(x["a"].cast("double"), x["b"].cast("double"))
+        return _let(quotient, lambda q: six_decimals(q, (x["a"] < 0) != (x["b"] < 0)))
+
+    return F.coalesce(_let(operands, divide), F.lit("NaN"))
 
 
 def with_float_divide(df, a_text: Column, b_text: Column, name: str):

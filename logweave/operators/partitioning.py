@@ -70,6 +70,20 @@ class TopicPartitions:
         return with_target.join(remap, target_col, "left").drop(target_col)
 
 
+def assign_partitions(records: DataFrame, partition_status: DataFrame, topics: set[str], key: Column) -> DataFrame:
+    """Add ``partition`` (after failover) and ``chosen_available`` to records whose ``topic`` is one of ``topics``."""
+    status = partition_status.filter(F.col("topic").isin(*topics)).select("topic", "partition").distinct()
+    sizes = {r.topic: r.n for r in status.groupBy("topic").agg(F.count("*").alias("n")).collect()}
+    if missing := topics - set(sizes):
+        raise ValueError(f"topic {min(missing)!r} has no partitions")
+    if sum(sizes.values()) > MAX_PARTITIONS_PER_TOPIC:
+        raise ValueError("too many partitions to broadcast the remap")
+    size = F.element_at(F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("topic"))
+    remap = failover_remap(partition_status.filter(F.col("topic").isin(*topics))).drop("n")
+    with_target = records.withColumn("target", F.pmod(key, size).cast("int"))
+    return with_target.join(F.broadcast(remap), ["topic", "target"], "left").drop("target")
+
+
 def crc_key(text: Column) -> Column:
     """Partition key: CRC-32 of the rendered text's UTF-8 bytes."""
     return crc32_text(text)

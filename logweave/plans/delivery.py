@@ -9,14 +9,16 @@ top-N window that Spark limits per partition before the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import fields as fl
-from logweave.functions import text
+from logweave.functions import template, text
 from logweave.functions.color import golden_ratio_color
 from logweave.operators.ordinal import with_ordinal
-from logweave.operators.partitioning import TopicPartitions, crc_key, retry_stable_random_key
+from logweave.operators.partitioning import TopicPartitions, assign_partitions, crc_key, retry_stable_random_key
 from logweave.plans import messages as msg
 from logweave.sources.tables import read_table
 
@@ -86,6 +88,49 @@ def partition_by_crc32(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class QueueDestination:
+    """A topic, and templates of what is sent there and of what decides on the partition."""
+
+    topic: str
+    payload: str = "$MESSAGE"
+    partition: str = "${HOST}"
+
+    def __post_init__(self):
+        if not self.topic:
+            raise ValueError("a queue destination needs a topic")
+
+
+QUEUE_DESTINATIONS = {
+    "search": QueueDestination(
+        "logs.parsed", '$(format-json --scope nv-pairs --pair @timestamp="${ISODATE}")', "${HOST}/${PROGRAM}"
+    ),
+    "audit": QueueDestination("audit", partition="${session.user}"),
+    "rates": QueueDestination("logs.raw", "${HOST} $(// ${bytes} ${elapsed_ms})", "${HOST}"),
+}
+
+
+def kafka_destinations_export(
+    spark: SparkSession, tables_dir: str, destinations: dict[str, QueueDestination] = QUEUE_DESTINATIONS
+) -> DataFrame:
+    """One keyed queue record per destination and message, from a single read of the messages."""
+    df = msg.with_pairs(msg.messages(spark, tables_dir))
+    names = template.MessageResolver(F.col("_pairs"))
+    records = F.array(*(
+        F.struct(
+            F.lit(name).alias("destination"),
+            F.lit(to.topic).alias("topic"),
+            crc_key(template.render(to.partition, names)).alias("crc"),
+            template.render(to.payload, names).alias("value"),
+        )
+        for name, to in destinations.items()
+    ))
+    keyed = df.select("seq", F.explode(records).alias("r")).select("seq", "r.*")
+    status = read_table(spark, tables_dir, "partition_status")
+    assigned = assign_partitions(keyed, status, {to.topic for to in destinations.values()}, F.col("crc"))
+    return assigned.select("destination", "seq", "topic", "partition", text.little_endian_bytes(F.col("crc")).alias("key"), "value")
+
+
 def partition_failover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, the partition used for each hashed target after failover."""
     from logweave.operators.partitioning import failover_remap
@@ -117,7 +162,7 @@ def bulk_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bulk_document(df: DataFrame) -> DataFrame:
     """Add ``doc``: the JSON document of a message for the search index."""
-    pairs = msg.message_document(fl.current_pairs("fields"))
+    pairs = template.message_pairs(fl.current_pairs("fields"))
     extra = {
         "@timestamp": text.iso_date(F.col("received_ts")),
         "@message": F.coalesce(F.col("message"), F.lit("")),

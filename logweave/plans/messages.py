@@ -49,7 +49,7 @@ def with_pairs(df: DataFrame, name: str = "_pairs") -> DataFrame:
 def render_template(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the message template for every message; missing values render as ''."""
     df = with_pairs(messages(spark, tables_dir))
-    rendered = template.render(RENDER_TEMPLATE, template.default_resolver(F.col("_pairs")))
+    rendered = template.render(RENDER_TEMPLATE, template.MessageResolver(F.col("_pairs")))
     return df.select("seq", rendered.alias("text"))
 
 
@@ -71,7 +71,7 @@ def apply_assignments(df: DataFrame, pairs: str, assignments: list[tuple[str, st
     (fill-if-empty chains) without re-expanding the earlier expressions.
     """
     for name, value_template, condition in assignments:
-        resolve = template.default_resolver(F.col(pairs))
+        resolve = template.MessageResolver(F.col(pairs))
         updated = fl.set_pair(F.col(pairs), name, template.render(value_template, resolve))
         if condition is None:
             df = df.withColumn(pairs, updated)
@@ -106,7 +106,7 @@ def select_value_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs matching 'session.*' or '.eventv1.*', plus 'origin' = host/source."""
     df = with_pairs(messages(spark, tables_dir))
     kept = fl.select_pairs(F.col("_pairs"), SELECTED_GLOBS)
-    origin = template.render(ORIGIN_TEMPLATE, template.default_resolver(F.col("_pairs")))
+    origin = template.render(ORIGIN_TEMPLATE, template.MessageResolver(F.col("_pairs")))
     return df.select("seq", fl.set_pair(kept, "origin", origin).alias("pairs"))
 
 
@@ -141,7 +141,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 def float_divide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``$(// ${bytes} ${elapsed_ms})`` per message: six-decimal quotient or 'NaN'."""
     df = with_pairs(messages(spark, tables_dir).select("seq", "fields"))
-    resolve = template.default_resolver(F.col("_pairs"))
+    resolve = template.MessageResolver(F.col("_pairs"))
     a, b = (template.render(t, resolve) for t in DIVIDE_TEMPLATE_ARGS)
     return numbers.with_float_divide(df, a, b, "result").select("seq", "result")
 
@@ -156,24 +156,10 @@ def receive_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def message_document(pairs: Column) -> Column:
-    """Map of HOST, PROGRAM, SOURCE, MESSAGE (when not NULL) overlaid by the current pairs."""
-    base = F.map_filter(
-        F.create_map(
-            F.lit("HOST"), F.col("host"),
-            F.lit("PROGRAM"), F.col("program"),
-            F.lit("SOURCE"), F.col("source"),
-            F.lit("MESSAGE"), F.col("message"),
-        ),
-        lambda k, v: v.isNotNull(),
-    )
-    return fl.merge_pairs(base, pairs)
-
-
 def format_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat JSON object per message: standard values and current field pairs."""
     df = with_pairs(messages(spark, tables_dir))
-    return df.select("seq", text.json_object(message_document(F.col("_pairs"))).alias("json"))
+    return df.select("seq", text.json_object(template.message_pairs(F.col("_pairs"))).alias("json"))
 
 
 def source_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
