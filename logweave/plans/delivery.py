@@ -191,20 +191,28 @@ def elasticsearch_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame
 # Feeds
 
 
-def feed_last_n(spark: SparkSession, tables_dir: str, size: int = FEED_SIZE) -> DataFrame:
-    """The newest ``size`` messages per host with their 0-based arrival numbers.
+def newest(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The newest ``size`` rows per key, with ``n_messages`` for the sum of the key's ``n`` and ``entry_id`` for a row's arrival number.
 
     ``row_number() <= size`` over a descending window is planned as a window
-    group limit: each task keeps only its newest ``size`` rows per host before
-    the shuffle, so a hot host sends at most ``size`` rows per task. The host
+    group limit: each task keeps only its newest ``size`` rows per key before
+    the shuffle, so a hot key sends at most ``size`` rows per task. The
     totals come from a partial aggregation.
     """
-    df = msg.messages(spark, tables_dir).select("host", "received_ts", "seq", "program", "message")
-    newest = Window.partitionBy("host").orderBy(F.col("received_ts").desc(), F.col("seq").desc())
-    top = df.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= size)
-    totals = df.groupBy("host").agg(F.count(F.lit(1)).alias("n_messages"))
-    joined = top.join(totals, "host")
-    return joined.withColumn("entry_id", (F.col("n_messages") - F.col("_rank")).cast("bigint")).drop("_rank")
+    latest = Window.partitionBy(key).orderBy(F.col("received_ts").desc(), F.col("seq").desc())
+    top = rows.drop("n").withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") <= size)
+    totals = rows.groupBy(key).agg(F.sum("n").alias("n_messages"))
+    return top.join(totals, key).withColumn("entry_id", (F.col("n_messages") - F.col("_rank")).cast("bigint")).drop("_rank")
+
+
+def feed_messages(messages: DataFrame) -> DataFrame:
+    """What feeds need of messages; ``n`` is the number of messages that a row stands for."""
+    return messages.select("host", "received_ts", "seq", "program", "message", F.lit(1).cast("bigint").alias("n"))
+
+
+def feed_last_n(spark: SparkSession, tables_dir: str, size: int = FEED_SIZE) -> DataFrame:
+    """The newest ``size`` messages per host with their 0-based arrival numbers."""
+    return newest(feed_messages(msg.messages(spark, tables_dir)), "host", size)
 
 
 def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,14 +248,15 @@ def atom_documents(entries: DataFrame) -> DataFrame:
     return grouped.select("host", F.col("n_messages").cast("bigint"), document.alias("document"))
 
 
+def host_feeds(kept: DataFrame) -> DataFrame:
+    """Per host, an Atom document of its newest messages, oldest first."""
+    entry = atom_entry(F.col("entry_id"), F.col("host"), F.col("program"), F.col("message"))
+    return atom_documents(kept.select("host", "n_messages", "entry_id", entry.alias("entry")))
+
+
 def atom_feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, an Atom document of its newest 100 messages, oldest first."""
-    kept = feed_last_n(spark, tables_dir)
-    entries = kept.select(
-        "host", "n_messages", "entry_id",
-        atom_entry(F.col("entry_id"), F.col("host"), F.col("program"), F.col("message")).alias("entry"),
-    )
-    return atom_documents(entries)
+    return host_feeds(feed_last_n(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

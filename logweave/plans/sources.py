@@ -126,6 +126,30 @@ def capture_totals(listing: F.Column) -> F.Column:
     return F.struct(F.size(procs).alias("n_proc"), cpu.alias("cpu"), rss.alias("rss"))
 
 
+def window_captures(listings: DataFrame) -> DataFrame:
+    """Every successful capture with its host, 10-second window and totals."""
+    captured = F.struct("ts", "snapshot_id", capture_totals(F.col("listing")).alias("totals"))
+    return listings.filter(F.col("listing").isNotNull()).select(
+        "host", text.floor_to_seconds(F.col("ts"), MONITOR_PERIOD_S).alias("window_start"), captured.alias("capture")
+    )
+
+
+def latest_captures(captures: DataFrame) -> DataFrame:
+    """The latest capture of each host and window."""
+    return captures.groupBy("host", "window_start").agg(F.max("capture").alias("capture"))
+
+
+def snapshot_totals(latest: DataFrame) -> DataFrame:
+    return latest.select(
+        "host",
+        "window_start",
+        F.col("capture.snapshot_id").alias("snapshot_id"),
+        F.col("capture.totals.n_proc").cast("int").alias("n_proc"),
+        F.col("capture.totals.cpu").cast("double").alias("cpu_total"),
+        F.col("capture.totals.rss").cast("bigint").alias("rss_total"),
+    )
+
+
 def monitor_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host and 10-second window, totals of the latest successful capture.
 
@@ -133,21 +157,7 @@ def monitor_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     single aggregation (partial in every task) that keeps the latest capture
     per host and window.
     """
-    caps = read_table(spark, tables_dir, "process_listings").filter(F.col("listing").isNotNull())
-    caps = caps.select(
-        "host",
-        text.floor_to_seconds(F.col("ts"), MONITOR_PERIOD_S).alias("window_start"),
-        F.struct("ts", "snapshot_id", capture_totals(F.col("listing")).alias("totals")).alias("_c"),
-    )
-    latest = caps.groupBy("host", "window_start").agg(F.max("_c").alias("_c"))
-    return latest.select(
-        "host",
-        "window_start",
-        F.col("_c.snapshot_id").alias("snapshot_id"),
-        F.col("_c.totals.n_proc").cast("int").alias("n_proc"),
-        F.col("_c.totals.cpu").cast("double").alias("cpu_total"),
-        F.col("_c.totals.rss").cast("bigint").alias("rss_total"),
-    )
+    return snapshot_totals(latest_captures(window_captures(read_table(spark, tables_dir, "process_listings"))))
 
 
 def process_top_cpu(spark: SparkSession, tables_dir: str) -> DataFrame:
