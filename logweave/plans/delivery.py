@@ -20,6 +20,7 @@ from logweave.functions.color import golden_ratio_color
 from logweave.operators.ordinal import with_ordinal
 from logweave.operators.partitioning import TopicPartitions, assign_partitions, crc_key, retry_stable_random_key
 from logweave.plans import messages as msg
+from logweave.plans.parsing import parsed_messages
 from logweave.sources.tables import read_table
 
 ARRIVAL_ORDER = ["received_ts", "seq"]
@@ -219,39 +220,31 @@ def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_last_n(spark, tables_dir).select("host", "entry_id", "seq", "message")
 
 
-def atom_entry(entry_id, host, program, message) -> F.Column:
-    title = text.xml_escape(F.concat(F.coalesce(host, F.lit("")), F.lit(": "), F.coalesce(program, F.lit(""))))
-    return F.concat(
-        F.lit("<entry>\n <title>"), title,
-        F.lit("</title>\n <description>"), text.xml_escape(F.coalesce(message, F.lit(""))),
-        F.lit("</description>\n <id>"), entry_id.cast("string"),
+def atom_documents(kept: DataFrame, key: str, feed_title: F.Column, title: F.Column, description: F.Column) -> DataFrame:
+    """One Atom document per key from the rows of ``newest``, oldest first; the three texts are escaped here."""
+    entry = F.concat(
+        F.lit("<entry>\n <title>"), text.xml_escape(title),
+        F.lit("</title>\n <description>"), text.xml_escape(description),
+        F.lit("</description>\n <id>"), F.col("entry_id").cast("string"),
         F.lit("</id>\n</entry>\n"),
     )
-
-
-def atom_documents(entries: DataFrame) -> DataFrame:
-    """One Atom document per host from (host, n_messages, entry_id, entry) rows (≤ 100 per host)."""
-    grouped = entries.groupBy("host").agg(
-        F.max("n_messages").alias("n_messages"),
-        F.array_sort(F.collect_list(F.struct("entry_id", "entry"))).alias("entries"),
-    )
-    header = F.lit(
-        '<?xml version="1.0"?>\n<feed xmlns="http://www.w3.org/2005/Atom">\n<title>'
+    grouped = kept.select(key, "n_messages", F.struct("entry_id", entry.alias("entry")).alias("entry")).groupBy(key).agg(
+        F.max("n_messages").alias("n_messages"), F.array_sort(F.collect_list("entry")).alias("entries")
     )
     document = F.concat(
-        header,
-        text.xml_escape(F.lit(FEED_TITLE)),
+        F.lit('<?xml version="1.0"?>\n<feed xmlns="http://www.w3.org/2005/Atom">\n<title>'),
+        text.xml_escape(feed_title),
         F.lit("</title><link>" + FEED_LINK + "</link>"),
         F.array_join(F.transform("entries", lambda e: e["entry"]), ""),
         F.lit("</feed>\n"),
     )
-    return grouped.select("host", F.col("n_messages").cast("bigint"), document.alias("document"))
+    return grouped.select(key, F.col("n_messages").cast("bigint"), document.alias("document"))
 
 
 def host_feeds(kept: DataFrame) -> DataFrame:
-    """Per host, an Atom document of its newest messages, oldest first."""
-    entry = atom_entry(F.col("entry_id"), F.col("host"), F.col("program"), F.col("message"))
-    return atom_documents(kept.select("host", "n_messages", "entry_id", entry.alias("entry")))
+    """Per host, an Atom document of its newest messages."""
+    title = F.concat(F.coalesce("host", F.lit("")), F.lit(": "), F.coalesce("program", F.lit("")))
+    return atom_documents(kept, "host", F.lit(FEED_TITLE), title, F.coalesce("message", F.lit("")))
 
 
 def atom_feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,6 +252,34 @@ def atom_feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_feeds(feed_last_n(spark, tables_dir))
 
 
+@dataclass(frozen=True)
+class FeedTexts:
+    """Templates of a feed's texts, all of them needed; the feed title may name ``${TAG}`` only."""
+
+    feed_title: str
+    entry_title: str
+    entry_description: str
+
+    def __post_init__(self):
+        for name, value in vars(self).items():
+            if not value:
+                raise ValueError(f"a feed needs {name}")
+
+
+TAG_FEED = FeedTexts("Log feed: ${TAG}", "${HOST} has a new message for you [${ISODATE}]", "${PROGRAM}: ${MESSAGE}")
+
+
+def tag_feeds_export(spark: SparkSession, tables_dir: str, texts: FeedTexts = TAG_FEED) -> DataFrame:
+    """Per tag of the winning edge rules, an Atom document of the newest 100 messages with it."""
+    parsed = parsed_messages(spark, tables_dir, with_captures=False)
+    columns = ("host", "program", "source", "message", "fields", "ts", "received_ts", "seq")
+    tagged = parsed.select(F.explode(F.array_distinct("rule_tags")).alias("tag"), *columns, F.lit(1).alias("n"))
+    feed_title = template.render(texts.feed_title, lambda name: F.col("tag") if name == "TAG" else F.lit(""))
+    return atom_documents(
+        newest(tagged, "tag", FEED_SIZE), "tag", feed_title, template.render(texts.entry_title), template.render(texts.entry_description)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Counters and frames
 

@@ -48,6 +48,16 @@ def export_atom_feeds(spark: SparkSession, tables_dir: str, out: str) -> None:
     writers.write_documents(delivery.atom_feed_export(spark, tables_dir), "host", "document", out)
 
 
+def export_tag_feeds(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """One Atom document per tag."""
+    writers.write_documents(delivery.tag_feeds_export(spark, tables_dir), "tag", "document", out)
+
+
+def export_kafka_destinations(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Keyed queue records, one folder per queue destination."""
+    writers.write_partitioned(delivery.kafka_destinations_export(spark, tables_dir), "destination", out)
+
+
 def export_bulk_bodies(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Bulk-create request bodies, one row each, in one folder."""
     writers.write_table(delivery.elasticsearch_bulk_export(spark, tables_dir), out, mode="overwrite")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import current_pairs, merge_pairs
+from logweave.functions.text import little_endian_bytes
 from logweave.operators import grok
-from logweave.operators.partitioning import TopicPartitions, crc_key
+from logweave.operators.partitioning import TopicPartitions, assign_partitions, crc_key
 from logweave.sources.tables import read_table
 
 EDGE_RULES = "edge"
@@ -64,6 +65,21 @@ def kafka_records(parsed: DataFrame, partitions: TopicPartitions) -> DataFrame:
     )
 
 
+#: Topics of parsed messages: for rules with the tag 'auth', for rules with other tags, and for all others.
+AUTH_TAG, AUTH_TOPIC, UNPARSED_TOPIC = "auth", "audit", "logs.raw"
+
+
+def records_by_rule(parsed: DataFrame, partition_status: DataFrame) -> DataFrame:
+    """One keyed queue record per parsed message, for the topic that the tags of its winning rule choose."""
+    topic = (
+        F.when(F.array_contains("rule_tags", AUTH_TAG), AUTH_TOPIC).when(F.size("rule_tags") > 0, PARSED_TOPIC).otherwise(UNPARSED_TOPIC)
+    )
+    value = F.coalesce("message", F.lit("")).alias("value")
+    keyed = parsed.select("seq", topic.alias("topic"), crc_key(F.col("host")).alias("crc"), value)
+    assigned = assign_partitions(keyed, partition_status, {AUTH_TOPIC, PARSED_TOPIC, UNPARSED_TOPIC}, F.col("crc"))
+    return assigned.select("seq", "topic", "partition", little_endian_bytes(F.col("crc")).alias("key"), "value")
+
+
 def grok_kafka_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every message with the edge rules and build one queue record per message.
 

@@ -47,7 +47,6 @@ def write_documents(df: DataFrame, key: str, body: str, path: str) -> None:
     df.select(key, F.col(body).alias("value")).write.mode("overwrite").partitionBy(key).text(path)
 
 
-def write_days(df: DataFrame, path: str) -> None:
-    """One folder per ``day``, in files of even size; days that the rows do not name stay as they are."""
-    even = df.hint("rebalance", "day")
-    even.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def append_days(df: DataFrame, path: str) -> None:
+    """Rows added to one folder per ``day``, in files of even size."""
+    df.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
