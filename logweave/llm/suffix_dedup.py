@@ -9,13 +9,13 @@ names, the others are merged in, and equal prefixes then lie next to each other.
 The sort is spread over the cluster by content. Each string of ``length`` bytes
 has a key, the least hash of the short strings in it, and neighbouring strings
 mostly share theirs: such a stretch is kept together. Equal strings have equal
-keys, so each key is sorted on its own. Before that, keys found in one document
-only are discarded, and equal stretches become one. The strings of keys
+keys, so each key is sorted on its own. Before that, copies of whole texts are
+set aside, keys found in one text only are discarded, and equal stretches become one. The strings of keys
 that are very common are grouped one by one instead.
 
 Texts are compared as UTF-8, and matches never cross documents. Defined results:
-null texts are empty; repeated rows of one ``doc_id`` are one document and get
-the same result; rows without an id stay whole and are not compared.
+null texts are empty; rows of one ``doc_id`` are not compared with each other,
+and get the same result if they are equal; rows without an id stay whole and are not compared.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ LENGTH = 50
 
 _HASHED = 16  # bytes in each short string, a multiple of 8
 _CHUNK = 1_000_000  # bytes sorted together, unless a single key has more
-_MANY = 20_000  # uses of a key beyond which its strings are grouped one by one
+_MANY = 2_000_000  # bytes of a key's stretches beyond which its strings are grouped one by one
+
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def stretches(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -161,29 +163,38 @@ def _sorted_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield results(pa.Table.from_batches(table))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``content``, a hash of the text that tells texts of one ``doc_id`` apart."""
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id`` and ``places``: ranges of places whose strings also start in a document with a smaller id."""
+    """``doc_id``, ``content`` and ``places``: ranges of places whose strings also start in a document with a smaller id."""
     spark = docs.sparkSession
     # Each block deletes its tables as soon as the next step has what it needs of them.
     with temporary_tables(spark) as keep:
         with temporary_tables(spark) as keep_distinct:
             with temporary_tables(spark) as keep_stretches:
-                found = keep_stretches(_shared_stretches(docs, length, keep_stretches), "stretches")
+                found, copies = _shared_stretches(docs, length, keep_stretches, keep)
                 first = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
                 distinct = keep_distinct(first, "distinct-stretches")
-                places = keep(found.select("doc_id", "key", "id", "start", F.octet_length("piece").alias("size")), "places")
-            earlier = keep(_earlier_ranges(distinct, places, length, keep_distinct), "earlier-strings")
+                places = keep(found.select("doc_id", "content", "key", "id", "start", F.octet_length("piece").alias("size")), "places")
+            earlier = keep(_earlier_ranges(distinct, length, keep_distinct), "earlier-strings")
         # Beyond the first document that holds a stretch, all of it is a repetition.
         whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("size") - length + 1).alias("to")))
         repeated = F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("earlier"))).alias("r")
-        moved = places.join(earlier, ["key", "id"]).select("doc_id", "start", repeated).select(
-            "doc_id", F.struct((F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to")).alias("place")
-        )
-        return materialize(moved.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "repeated-places")
+        place = F.struct((F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to")).alias("place")
+        moved = places.join(earlier, ["key", "id"]).select("doc_id", "content", "start", repeated).select("doc_id", "content", place)
+        gathered = moved.groupBy("doc_id", "content").agg(F.collect_set("place").alias("places"))
+        return materialize(gathered.union(copies.select("doc_id", "content", whole)), "repeated-places")
+
 
+def _shared_stretches(docs: DataFrame, length: int, keep: Keep, keep_copies: Keep) -> tuple[DataFrame, DataFrame]:
+    """The stretches of each distinct text whose ``key`` occurs in another one too, and the documents that only copy a text.
 
-def _shared_stretches(docs: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The stretches of each document whose ``key`` occurs in another one too; equal ``piece``s have one ``id``."""
+    Equal ``piece``s have one ``id``. A text belongs to the first document that holds it; whatever a copy
+    shares with other documents, that one shares too.
+    """
 
     @F.arrow_udf("array<long>")
     def keys_of(texts: pa.Array) -> pa.Array:
@@ -207,18 +218,25 @@ def _shared_stretches(docs: DataFrame, length: int, keep: Callable[[DataFrame, s
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, ["key", "start", "piece"]))
 
     with temporary_tables(docs.sparkSession) as keep_keys:
-        keyed = keep_keys(docs.select("doc_id", keys_of("text").alias("keys")), "keys").select("doc_id", F.explode("keys").alias("key"))
+        # With the second hash, which is seeded by the first, texts are told apart by 128 bits.
+        long_enough = docs.where(F.octet_length("text") >= length)
+        identity = ["content", F.xxhash64("text", "text").alias("more"), F.octet_length("text").alias("size")]
+        known = keep_keys(long_enough.select("doc_id", *identity, keys_of("text").alias("keys")), "keys")
+        texts = keep_keys(known.groupBy("content", "more").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys")), "texts")
+        owned = known.drop("keys").join(texts.drop("keys"), ["content", "more"])
+        copies = keep_copies(owned.where("doc_id > first").select("doc_id", "content", "size").distinct(), "copies")
+        keyed = texts.select(F.col("first").alias("doc_id"), "content", F.explode("keys").alias("key"))
         # Written, these keys meet the documents in a join that Spark can split where a key is common.
         shared = keep_keys(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
-        wanted = keep(keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared")), "wanted-keys")
-    cut = docs.join(wanted, "doc_id").select("doc_id", F.explode(pieces_of("text", "shared")).alias("p"))
-    return cut.select("doc_id", "p.*", F.xxhash64("p.piece").alias("id"))
+        wanted = keep(keyed.join(shared, "key").groupBy("doc_id", "content").agg(F.collect_set("key").alias("shared")), "wanted-keys")
+    cut = docs.join(wanted, ["doc_id", "content"]).select("doc_id", "content", F.explode(pieces_of("text", "shared")).alias("p"))
+    return cut.select("doc_id", "content", "p.*", F.xxhash64("p.piece").alias("id")), copies
 
 
-def _earlier_ranges(distinct: DataFrame, places: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _earlier_ranges(distinct: DataFrame, length: int, keep: Keep) -> DataFrame:
     """Per distinct stretch: the ranges in it whose strings also occur in a stretch of a smaller ``owner``."""
     # Written, so that Spark knows their number and broadcasts them if they are few.
-    many = keep(places.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
+    many = keep(distinct.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("n")).where(F.col("n") > _MANY).select("key"), "common-keys")
     few = distinct.join(many, "key", "left_anti").select("key", "id", "owner", "piece").repartition("key").sortWithinPartitions("key")
     result = "key long, id long, owner long, earlier array<struct<from:int,to:int>>"
     by_sort = few.mapInArrow(lambda batches: _sorted_keys(batches, length), result)
@@ -250,8 +268,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             spans.append(int((np.diff(np.concatenate([[0], gone.astype(np.int8)])) == 1).sum()))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
-    texts = docs.select("doc_id", "text")
-    marked = texts.join(repeated_ranges(texts.where("doc_id is not null"), length), "doc_id", "left")
+    texts = _identified(docs)
+    marked = texts.join(repeated_ranges(texts.where("doc_id is not null"), length), ["doc_id", "content"], "left")
     return marked.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), cut("text", "places").alias("made")).select(
         "doc_id", "n_bytes", "made.*"
     )

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from logweave.llm import components, sentence_spans, simhash, suffix_dedup
+from tests.llm.conftest import prose
 
 
 def plain_fingerprint(text):
@@ -90,6 +91,18 @@ def test_repeated_strings_equal_a_search_over_all(docs, monkeypatch):
         assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == expected
 
 
+def test_texts_of_one_id_are_not_compared_with_each_other(spark):
+    a, b, c = (prose(seed, 30) for seed in (21, 22, 23))
+    rows = [(1, a), (1, a + b), (1, a), (2, b + c), (2, c), (3, c + a), (3, None), (4, a + b), (4, a + b), (5, "short")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in suffix_dedup.repeat_report(frame).collect())
+    size = lambda *texts: len("".join(texts))
+    assert found == sorted([
+        (1, size(a), 0), (1, size(a, b), 0), (1, size(a), 0), (2, size(b, c), size(b)), (2, size(c), 0),
+        (3, size(c, a), size(c, a)), (3, 0, 0), (4, size(a, b), size(a, b)), (4, size(a, b), size(a, b)), (5, 5, 0),
+    ])
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(1)
     for n in [*range(1, 25), 400]:
