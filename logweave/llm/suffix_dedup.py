@@ -58,30 +58,42 @@ def stretches(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     return starts, least[starts[:-1]].view(np.int64)
 
 
+def _names(values: np.ndarray) -> np.ndarray:
+    """The rank of each value among the distinct ones."""
+    if not len(values) or (most := int(values.max())) > 4 * len(values):
+        return np.unique(values, return_inverse=True)[1]
+    # With few possible values, a table is faster than sorting.
+    used = np.zeros(most + 1, np.int64)
+    used[values] = 1
+    return (np.cumsum(used) - 1)[values]
+
+
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of a sequence of positive numbers: its places, ordered by what follows from there."""
     n = len(symbols)
-    s = np.concatenate([symbols, np.zeros(5, np.int64)])
+    s = np.concatenate([_names(symbols) + 1, np.zeros(5, np.int64)])
     base = int(s.max()) + 1
     pairs = s[:-1] * base + s[1:]
     if base > 2_000_000:  # else the products below would not fit
-        _, pairs = np.unique(pairs, return_inverse=True)
+        pairs = _names(pairs)
     places = np.arange(n + 1)
     # One place past the end keeps the two halves of the names apart.
     sample = np.concatenate([places[places % 3 == 1], places[places % 3 == 2]])
-    _, names = np.unique(pairs[sample] * base + s[sample + 2], return_inverse=True)
+    names = _names(pairs[sample] * base + s[sample + 2])
     if len(sample) and names.max() + 1 < len(sample):
         order = suffix_order(names + 1)
         names[order] = np.arange(len(sample))
+    # By now every name is used once, so it says where its suffix goes.
     rank = np.zeros(n + 5, np.int64)
     rank[sample] = names + 1
-    sampled = sample[np.argsort(names, kind="stable")]
+    sampled = np.empty_like(sample)
+    sampled[names] = sample
     sampled = sampled[sampled < n]
     top = int(rank.max()) + 1
     by_one = lambda at: s[at] * top + rank[at + 1]
     by_two = lambda at: pairs[at] * top + rank[at + 2]
     rest = places[:n:3]
-    rest = rest[np.argsort(by_one(rest), kind="stable")]
+    rest = rest[np.argsort(by_one(rest))]
     ones, twos = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
     before = np.searchsorted(by_one(ones), by_one(rest)) + np.searchsorted(by_two(twos), by_two(rest))
     merged = np.empty(n, np.int64)
@@ -176,6 +188,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         with temporary_tables(spark) as keep_distinct:
             with temporary_tables(spark) as keep_stretches:
                 found, copies = _shared_stretches(docs, length, keep_stretches, keep)
+                found = keep_stretches(found, "stretches")
                 first = found.groupBy("key", "id").agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
                 distinct = keep_distinct(first, "distinct-stretches")
                 places = keep(found.select("doc_id", "content", "key", "id", "start", F.octet_length("piece").alias("size")), "places")
