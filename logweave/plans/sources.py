@@ -193,6 +193,13 @@ def process_memory_by_command(spark: SparkSession, tables_dir: str) -> DataFrame
 # Heartbeats
 
 
+def heartbeat_columns() -> list[F.Column]:
+    """What every heartbeat says."""
+    return [
+        F.lit(HEARTBEAT_MESSAGE).alias("message"), F.lit(HEARTBEAT_PROGRAM).alias("program"), F.array(F.lit(HEARTBEAT_TAG)).alias("tags")
+    ]
+
+
 def heartbeat_ticks(spans: DataFrame, period_s: int = HEARTBEAT_PERIOD_S) -> DataFrame:
     """Ticks first + k * period (k >= 1, tick <= last) for rows of (host, first, last).
 
@@ -220,9 +227,7 @@ def heartbeat_ticks(spans: DataFrame, period_s: int = HEARTBEAT_PERIOD_S) -> Dat
     return ks.select(
         "host",
         F.timestamp_micros(F.unix_micros("first") + F.col("_k") * F.lit(period_us)).alias("tick_ts"),
-        F.lit(HEARTBEAT_MESSAGE).alias("message"),
-        F.lit(HEARTBEAT_PROGRAM).alias("program"),
-        F.array(F.lit(HEARTBEAT_TAG)).alias("tags"),
+        *heartbeat_columns(),
     )
 
 
