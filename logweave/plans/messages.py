@@ -178,7 +178,19 @@ def source_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Variant types whose members become fields; objects, arrays and nulls are skipped.
-SCALAR_VARIANT_TYPES = r"^(STRING|BOOLEAN|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+SCALAR_VARIANT_TYPES = r"^(STRING|BOOLEAN)\z"
+
+
+#: Pieces of a JSON text: a string, what may be a number, and all else.
+JSON_PIECE = r"""(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[-0-9][-+.0-9eE]*|[^-0-9"]+|.)"""
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def numbers_as_text(json: Column) -> Column:
+    """JSON text with every number in quotes, so that a parser keeps it as written."""
+    pieces = F.regexp_extract_all(json, F.lit(JSON_PIECE), F.lit(1))
+    return F.array_join(F.transform(pieces, lambda p: F.when(p.rlike(JSON_NUMBER), F.concat(F.lit('"'), p, F.lit('"'))).otherwise(p)), "")
 
 
 def probe_pairs(message: Column) -> Column:
@@ -196,7 +208,7 @@ def probe_pairs(message: Column) -> Column:
         & (F.size(wrapped('{"v":', "}", "map<string,variant>")) == 1)
         & F.schema_of_variant(F.get(values, F.lit(0))).startswith("OBJECT")
     )
-    members = F.map_entries(F.get(values, F.lit(0)).try_cast("map<string,variant>"))
+    members = F.map_entries(F.try_parse_json(numbers_as_text(message)).try_cast("map<string,variant>"))
     scalars = F.filter(members, lambda m: F.schema_of_variant(m["value"]).rlike(SCALAR_VARIANT_TYPES))
     pairs = F.array_sort(F.transform(scalars, lambda m: F.struct(m["key"].alias("name"), m["value"].cast("string").alias("value"))))
     plain = F.array(F.struct(F.lit("MESSAGE").alias("name"), message.alias("value")))
@@ -205,10 +217,14 @@ def probe_pairs(message: Column) -> Column:
 
 def probe_results_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name/value pairs of probe results (messages of program 'app')."""
-    # Of a repeated member, the last value counts.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = messages(spark, tables_dir).filter((F.col("program") == PROBE_PROGRAM) & F.col("message").isNotNull())
-    pairs = df.select("seq", F.explode(probe_pairs(F.col("message"))).alias("p"))
+    # Of a repeated member, the last value counts. The parser takes the setting over when the query is defined.
+    before = spark.conf.get(REPEATED_MEMBERS)
+    spark.conf.set(REPEATED_MEMBERS, "true")
+    try:
+        pairs = df.select("seq", F.explode(probe_pairs(F.col("message"))).alias("p"))
+    finally:
+        spark.conf.set(REPEATED_MEMBERS, before)
     return pairs.select("seq", F.col("p.name").alias("name"), F.col("p.value").alias("value"))
 
 

@@ -56,6 +56,8 @@ def test_large_dividends_round_like_c(spark):
     ('\n{"a":1}\n', {"a": "1"}),
     ('{"a":1,"a":2}', {"a": "2"}),
     ('{"n":0.12345678901234567891,"o":{},"l":[1],"z":null,"t":true}', {"n": "0.12345678901234567891", "t": "true"}),
+    ('{"a":1.50,"b":[1.0],"c":"1.50 \\" 2","d":-0,"e":1E5}', {"a": "1.50", "c": '1.50 " 2', "d": "-0", "e": "1E5"}),
+    ("{1:2}", None),
     ("[1]", None),
     ("", None),
 ])
