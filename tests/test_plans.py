@@ -10,7 +10,9 @@ from logweave.plans import delivery, messages, parsing, reports, scripts, source
 from tests.helpers import norm
 
 PYTHON_OPERATORS = ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow")
-SCRIPT_JOBS = {"callback_params", "typed_pairs_callback", "script_counter_destinations"}
+SCRIPT_JOBS = {
+    "callback_params", "typed_pairs_callback", "script_counter_destinations", "delivery_stats", "raw_script_destination", "typed_script_delivery",
+}
 
 
 def batch_jobs():
