@@ -29,9 +29,9 @@ def final_state(ops: DataFrame) -> DataFrame:
     return last.select("k", F.col("_w.v").alias("v"), F.col("_w.ts").alias("ts"), F.col("_w.seq").alias("seq"))
 
 
-def answer_reads(ops: DataFrame, stretch_s: int = STRETCH_S) -> DataFrame:
-    """One row per read (copies included): seq, k and the value it sees."""
-    cut = ops.select("seq", "ts", "k", "v", F.floor(F.unix_seconds("ts") / F.lit(stretch_s)).alias("stretch"))
+def answer_reads(ops: DataFrame, stretch_s: int = STRETCH_S, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per read (copies included): seq, k and the value it sees, and other columns to ``keep``."""
+    cut = ops.select("seq", "ts", "k", "v", *keep, F.floor(F.unix_seconds("ts") / F.lit(stretch_s)).alias("stretch"))
     upto = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
     last_writes = cut.groupBy("k", "stretch").agg(F.max(F.when(F.col("v").isNotNull(), F.struct("ts", "seq", "v"))).alias("last"))
     carried = last_writes.select(
@@ -39,4 +39,4 @@ def answer_reads(ops: DataFrame, stretch_s: int = STRETCH_S) -> DataFrame:
     )
     seen = F.last("v", ignorenulls=True).over(upto(Window.partitionBy("k", "stretch").orderBy("ts", "seq")))
     reads = cut.withColumn("seen", seen).filter(F.col("v").isNull())
-    return reads.join(carried, ["k", "stretch"]).select("seq", "k", F.coalesce("seen", "carried", F.lit("")).alias("value"))
+    return reads.join(carried, ["k", "stretch"]).select("seq", "k", F.coalesce("seen", "carried", F.lit("")).alias("value"), *keep)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logweave.functions.fields import current_pairs, merge_pairs
 from logweave.functions.text import little_endian_bytes
 from logweave.operators import grok
+from logweave.operators.catalogue import first_rules, line_rules
 from logweave.operators.partitioning import TopicPartitions, assign_partitions, crc_key
 from logweave.sources.tables import read_table
 
@@ -213,6 +214,16 @@ def grok_pattern_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grok.pattern_expansion(read_table(spark, tables_dir, "pattern_lines"))
 
 
+def grok_catalogue_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse messages with a rule per kind of line in the document store, the first match winning.
+
+    The catalogue grows with the store, so its rules are looked up rather than tried one by one.
+    """
+    rules = line_rules(read_table(spark, tables_dir, "stored_documents"), "doc_id", "MESSAGE")
+    messages = read_table(spark, tables_dir, "log_messages").select("seq", "message")
+    return first_rules(messages, rules).select("seq", "rule_id", "numbers")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views), used to
 # test the jobs above against an independent formulation.
@@ -346,3 +357,20 @@ SELECT d.name,
        CASE WHEN NOT coalesce(s.has_cycle, false) AND NOT coalesce(s.has_undefined, false) THEN coalesce(dp.depth, 0) END::INTEGER AS depth,
        coalesce(s.refs, []::VARCHAR[]) AS refs
 FROM dict d LEFT JOIN summary s ON s.name = d.name LEFT JOIN depths dp ON dp.name = d.name"""
+
+# DuckDB: the first rule of the line catalogue in each message, every rule tried on every kind of message.
+GROK_CATALOGUE_PARSE_SQL = r"""
+WITH rules AS (
+  SELECT regexp_replace("MESSAGE", '[0-9]+', '0', 'g') AS rule, min(doc_id) AS rule_id FROM stored_documents WHERE "MESSAGE" <> '' GROUP BY 1
+),
+shaped AS (SELECT seq, coalesce(message, '') AS message, regexp_replace(coalesce(message, ''), '[0-9]+', '0', 'g') AS shape FROM log_messages),
+firsts AS (
+  SELECT s.shape, min(r.rule_id) AS rule_id, arg_min(r.rule, r.rule_id) AS rule
+  FROM (SELECT DISTINCT shape FROM shaped) s JOIN rules r ON contains(s.shape, r.rule) GROUP BY 1
+),
+places AS (
+  SELECT shape, rule_id, len(regexp_extract_all(split_part(shape, rule, 1), '0')) AS skip, len(regexp_extract_all(rule, '0')) AS n FROM firsts
+)
+SELECT s.seq, p.rule_id,
+       CASE WHEN p.rule_id IS NULL THEN []::VARCHAR[] ELSE regexp_extract_all(s.message, '[0-9]+')[p.skip + 1 : p.skip + p.n] END AS numbers
+FROM shaped s LEFT JOIN places p ON p.shape = s.shape"""
