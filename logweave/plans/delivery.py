@@ -21,6 +21,8 @@ from logweave.operators.ordinal import with_ordinal
 from logweave.operators.partitioning import TopicPartitions, assign_partitions, crc_key, retry_stable_random_key
 from logweave.plans import messages as msg
 from logweave.plans.parsing import parsed_messages
+from logweave.session import temporary_folder
+from logweave.sinks.queue import deliver, landed_records
 from logweave.sources.tables import read_table
 
 ARRIVAL_ORDER = ["received_ts", "seq"]
@@ -132,6 +134,28 @@ def kafka_destinations_export(
     return assigned.select("destination", "seq", "topic", "partition", text.little_endian_bytes(F.col("crc")).alias("key"), "value")
 
 
+def queue_records(spark: SparkSession, tables_dir: str, topic: str = RAW_TOPIC) -> DataFrame:
+    """Every message as a record of an empty topic, with its place there and whether that is ``available``.
+
+    The key is the CRC-32 of the host. Offsets follow the order of arrival, and
+    are known before anything is sent, so a repeated task sends the same again.
+    """
+    keyed = msg.messages(spark, tables_dir).select(
+        "seq", "received_ts", F.lit(topic).alias("topic"), crc_key(F.col("host")).alias("crc"), F.coalesce("message", F.lit("")).alias("value")
+    )
+    assigned = TopicPartitions(read_table(spark, tables_dir, "partition_status"), topic).assign(keyed, F.col("crc"))
+    numbered = with_ordinal(assigned, ARRIVAL_ORDER, arrival_second(), keys=["partition"], name="offset")
+    key = text.little_endian_bytes(F.col("crc")).alias("key")
+    return numbered.select("topic", "partition", F.col("offset").cast("bigint"), "seq", key, "value", F.col("chosen_available").alias("available"))
+
+
+def queue_sync_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver every message to its queue topic, await the acknowledgements, and return what landed."""
+    folder = temporary_folder(spark, "topic")
+    deliver(queue_records(spark, tables_dir), folder)
+    return landed_records(spark, folder)
+
+
 def partition_failover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, the partition used for each hashed target after failover."""
     from logweave.operators.partitioning import failover_remap
@@ -175,8 +199,13 @@ def elasticsearch_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame
     """Bulk-create request bodies of 100 documents each, in arrival order."""
     raw = msg.messages(spark, tables_dir).select("seq", "received_ts", "host", "program", "source", "message", "fields")
     numbered = bulk_document(with_ordinal(raw, ARRIVAL_ORDER, arrival_second()))
+    return bulk_requests(numbered)
+
+
+def bulk_requests(numbered: DataFrame, first_batch: int = 0) -> DataFrame:
+    """Request bodies of up to 100 documents each, from documents with their ``ordinal``; numbered from ``first_batch``."""
     batched = numbered.select(
-        F.floor(F.col("ordinal") / F.lit(BULK_SIZE)).cast("bigint").alias("batch_no"),
+        (F.floor(F.col("ordinal") / F.lit(BULK_SIZE)) + first_batch).cast("bigint").alias("batch_no"),
         F.struct(F.col("ordinal"), F.col("doc")).alias("entry"),
     )
     # Every group holds at most BULK_SIZE documents.
@@ -394,6 +423,16 @@ remap AS (
 # DuckDB: partition failover.
 PARTITION_FAILOVER_SQL = FAILOVER_REMAP_SQL + r"""SELECT topic, target, chosen AS partition FROM remap"""
 
+# DuckDB: records that land in the raw topic. CRC-32 is not at hand in SQL, so the hosts' keys are a table of their own.
+QUEUE_SYNC_DELIVERY_SQL = FAILOVER_REMAP_SQL + r""",
+sent AS (
+  SELECT m.*, k.crc, r.topic, r.chosen AS partition
+  FROM log_messages m JOIN host_keys k USING (host) JOIN remap r ON r.topic = 'logs.raw' AND r.target = k.crc % r.n
+)
+SELECT s.topic, s.partition, row_number() OVER (PARTITION BY s.partition ORDER BY s.received_ts, s.seq) - 1 AS "offset", s.seq,
+       coalesce(s.message, '') AS value
+FROM sent s JOIN status USING (topic, partition) WHERE status.available"""
+
 # DuckDB: bulk batches.
 BULK_BATCHES_SQL = r"""
 WITH o AS (SELECT seq, row_number() OVER (ORDER BY received_ts, seq) - 1 AS ordinal FROM log_messages)

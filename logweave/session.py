@@ -42,6 +42,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/logweave/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``scratch_path``, deleted when the driver's JVM ends."""
+    path = scratch_path(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 def _write(df: DataFrame, path: str):
     """Write one intermediate table; returns its folder and file system."""
     spark = df.sparkSession
