@@ -401,6 +401,43 @@ def gource_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ActivityTexts:
+    """Templates of a line's parts; lines are sorted by ``time``, a number, and have no colour without ``color``."""
+
+    time: str = "${UNIXTIME}"
+    user: str = "${HOST}@${SOURCE}"
+    file: str = "${HOST}/${PROGRAM}/msgs"
+    color: str | None = None
+
+
+LOGIN_ACTIVITY = ActivityTexts(user="${client.ip}", file="${HOST}/${PROGRAM}/${user}", color="${user}")
+LOGIN_TAG = "auth"
+
+
+def activity_lines(messages: DataFrame, texts: ActivityTexts, names: template.MessageResolver) -> DataFrame:
+    """Numbered 'time|user|M|file|colour' lines; each new colour key, in the order of the lines, gets the next colour."""
+    part = lambda text: template.render(text, names)
+    line = F.concat(part(texts.time), F.lit("|"), part(texts.user), F.lit("|M|"), part(texts.file))
+    color_key = part(texts.color) if texts.color else F.lit(None).cast("string")
+    at = part(texts.time).try_cast("bigint")
+    lines = messages.select("seq", at.alias("at"), line.alias("line"), color_key.alias("color_key"))
+    if texts.color:
+        firsts = lines.groupBy("color_key").agg(F.min(F.struct("at", "seq")).alias("first")).select("color_key", "first.*")
+        colors = with_ordinal(firsts, ["at", "seq"], F.col("at"), name="rank")
+        colors = colors.select("color_key", F.concat(F.lit("|"), golden_ratio_color(F.col("rank") + 1)).alias("color"))
+        lines = lines.join(colors, "color_key").withColumn("line", F.concat("line", "color"))
+    numbered = with_ordinal(lines, ["at", "seq"], F.col("at"))
+    return numbered.select((F.col("ordinal") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def gource_login_export(spark: SparkSession, tables_dir: str, texts: ActivityTexts = LOGIN_ACTIVITY) -> DataFrame:
+    """Logins as activity lines: which address tried which account where, a colour per account."""
+    logins = parsed_messages(spark, tables_dir).where(F.array_contains("rule_tags", LOGIN_TAG)).dropDuplicates(["seq"])
+    pairs = fl.merge_pairs(fl.current_pairs("fields"), F.col("captures"))
+    return activity_lines(logins.withColumn("_pairs", pairs), texts, template.MessageResolver(F.col("_pairs")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views), used to
 # test the jobs above against an independent formulation.

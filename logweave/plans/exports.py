@@ -68,6 +68,11 @@ def export_gource(spark: SparkSession, tables_dir: str, out: str) -> None:
     writers.write_ordered_lines(delivery.gource_export(spark, tables_dir), "line_no", "line", out)
 
 
+def export_gource_logins(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """The activity-visualisation log of logins, lines in order."""
+    writers.write_ordered_lines(delivery.gource_login_export(spark, tables_dir), "line_no", "line", out)
+
+
 def export_gource_messages(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Activity-visualisation lines of received messages, appended to a text folder."""
     lines = messages.gource_file_destination(spark, tables_dir).select(F.col("line"))

@@ -5,6 +5,9 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from logweave.functions.color import golden_ratio_color
 from logweave.plans import delivery, exports, messages, parsing, sources
 
 
@@ -34,6 +37,29 @@ def test_gource_lines_are_written_in_order(spark, data_root):
     assert written == expected
 
 
+def test_logins_are_coloured_by_account(spark, data_root):
+    out = tempfile.mkdtemp(prefix="logweave-export-")
+    exports.export_gource_logins(spark, tables(data_root), f"{out}/logins")
+    parts = sorted(f for f in os.listdir(f"{out}/logins") if f.startswith("part-"))
+    written = [line for p in parts for line in open(f"{out}/logins/{p}", encoding="utf-8").read().split("\n") if line]
+
+    logins = {}
+    for r in parsing.parsed_messages(spark, tables(data_root)).where("array_contains(rule_tags, 'auth')").collect():
+        pairs = {f.name: f.value for f in r.fields or []} | r.captures
+        time = int((r.ts or r.received_ts).timestamp() // 1)
+        user = pairs.get("user") or ""
+        logins[time, r.seq] = user, f"{time}|{pairs.get('client.ip') or ''}|M|{r.host}/{r.program or ''}/{user}"
+    ordered = [logins[key] for key in sorted(logins)]
+    ranks = {user: rank for rank, user in enumerate(dict.fromkeys(user for user, _ in ordered), 1)}
+    palette = spark.createDataFrame([(r,) for r in ranks.values()], "rank long").select("rank", golden_ratio_color(F.col("rank")))
+    colors = dict(map(tuple, palette.collect()))
+    assert written == [f"{line}|{colors[ranks[user]]}" for user, line in ordered] and colors[1] == "0C4FF2"
+
+    plain = delivery.ActivityTexts(user="${client.ip}", file="${HOST}/${PROGRAM}/${user}")
+    without = delivery.gource_login_export(spark, tables(data_root), plain).orderBy("line_no").collect()
+    assert [r.line for r in without] == [line for _, line in ordered]
+
+
 def test_monitor_objects_and_feeds(spark, data_root):
     out = tempfile.mkdtemp(prefix="logweave-export-")
     exports.export_monitor_snapshots(spark, tables(data_root), f"{out}/monitor")
