@@ -15,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     larger neighbours to its smallest neighbour, then its smaller ones. Links
     become stars around the roots in about log(nodes) rounds. The minimum of a
     node is aggregated before the shuffle, so a node with very many links is no
-    single task's work. An empty table gives an empty result.
+    single task's work. All sides of its joins grow with the links, so none is
+    broadcast. An empty table gives an empty result.
     """
     links = checkpointed(_ordered(links.select("a", "b")).distinct())
     state = _state(links)
@@ -25,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         # Each link now points from a larger to a smaller node.
         low = links.groupBy("a").agg(F.min("b").alias("least"))
         links = _ordered(
-            links.join(low, "a").select("b", "least").union(low.select("a", "least"))
+            links.join(low.hint("merge"), "a").select("b", "least").union(low.select("a", "least"))
         ).distinct()
         links = checkpointed(links)
         if state == (state := _state(links)):
@@ -45,7 +46,7 @@ def _to_smallest(both: DataFrame) -> DataFrame:
     """Every neighbour ``a`` of a node ``near`` with the least node of that neighbourhood."""
     near = both.toDF("a", "near")
     least = near.groupBy("near").agg(F.least(F.min("a"), F.col("near")).alias("least"))
-    return near.join(least, "near")
+    return near.join(least.hint("merge"), "near")
 
 
 def _state(links: DataFrame) -> tuple:

@@ -107,14 +107,15 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     least = listed.groupBy("key").agg(
         F.min(F.struct("value", "whole")).alias("first"), F.count("*").alias("n")
     ).where("n > 1").select("key", F.col("first.value").alias("fvalue"), F.col("first.whole").alias("fwhole"))
+    # Spark takes the lists to be no larger than the fingerprints they were exploded from, and would broadcast them.
     listed = checkpointed(
-        listed.join(least, "key").select("key", "value", "whole", "fvalue", near("", "f").alias("by_first"))
+        listed.join(least.hint("merge"), "key").select("key", "value", "whole", "fvalue", near("", "f").alias("by_first"))
     )
     # Members near the first one are linked through it; only pairs with another member remain.
     through_first = listed.where("by_first and value != fvalue").select(F.col("value").alias("a"), F.col("fvalue").alias("b"))
     x = listed.where("not by_first").select("key", F.col("value").alias("xvalue"), F.col("whole").alias("xwhole"))
     y = listed.select("key", F.col("value").alias("yvalue"), F.col("whole").alias("ywhole"), "by_first")
-    others = x.join(y, (x["key"] == y["key"]) & (F.col("by_first") | (F.col("yvalue") < F.col("xvalue"))) & near("x", "y"))
+    others = x.join(y.hint("merge"), (x["key"] == y["key"]) & (F.col("by_first") | (F.col("yvalue") < F.col("xvalue"))) & near("x", "y"))
     return through_first.union(others.select("xvalue", "yvalue")).distinct()
 
 
@@ -123,12 +124,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     prints = checkpointed(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
     by_print = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(near_fingerprints(by_print, max_bits))
-    rooted = by_print.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = by_print.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(
+    members = rooted.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(members.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -51,6 +51,23 @@ def test_no_link_between_close_fingerprints_is_missed(spark):
     assert found == {(v, group[v]) for v in linked}
 
 
+def test_tables_that_grow_with_the_documents_are_not_broadcast(docs, monkeypatch):
+    plans = []
+
+    def noted(df, checkpointed=simhash.checkpointed):
+        result = checkpointed(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(simhash, "checkpointed", noted)
+    monkeypatch.setattr(components, "checkpointed", noted)
+    groups = simhash.near_duplicates(docs)
+    groups.collect()
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(60)]
     star = [(100, i) for i in range(101, 160)] + [(100, 100), (101, 100)]
